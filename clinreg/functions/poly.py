@@ -74,6 +74,30 @@ def polynomial_sql(terms: Sequence[tuple[Sequence[int], float]], names: Sequence
     return _horner([(tuple(int(x) for x in p), float(c)) for p, c in terms], names)
 
 
+def _horner_columns(terms: list[tuple[tuple[int, ...], float]], xs: Sequence[Column]) -> Column:
+    const = sum(c for p, c in terms if not any(p))
+    groups: dict[int, list[tuple[tuple[int, ...], float]]] = {}
+    for p, c in terms:
+        if not any(p):
+            continue
+        i = next(k for k, e in enumerate(p) if e)
+        reduced = list(p)
+        reduced[i] -= 1
+        groups.setdefault(i, []).append((tuple(reduced), c))
+    out = F.lit(float(const)) if (const != 0 or not groups) else None
+    for i in sorted(groups):
+        part = xs[i] * _horner_columns(groups[i], xs)
+        out = part if out is None else out + part
+    return out
+
+
+def polynomial_of(terms: Sequence[tuple[Sequence[int], float]], xs: Sequence[Column]) -> Column:
+    """The same nested polynomial over arbitrary feature expressions (e.g. struct fields)."""
+    if len(terms) > MAX_TERMS + 1:
+        raise ValueError(f"model has {len(terms)} terms; at most {MAX_TERMS} are supported")
+    return _horner_columns([(tuple(int(x) for x in p), float(c)) for p, c in terms], xs)
+
+
 def polynomial_column(terms: Sequence[tuple[Sequence[int], float]], names: Sequence[str]) -> Column:
     """The model's prediction as a JVM-side column expression (NULL if a used input is NULL)."""
     return F.expr(polynomial_sql(terms, names))

@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) stating the results of the queries that plain SQL can
+express, over the tables registered as views under their own names. Tests compare the
+Spark jobs with these."""
+
+QUERIES: dict[str, str] = {}
