@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinreg.functions.columns import present
+from clinreg.operators.comoments import comoments
 from clinreg.operators.ranking import rank_rows
 
 
@@ -90,7 +91,7 @@ def exact_quartiles(df: DataFrame, key: str, cols: Sequence[str], probs: Sequenc
     task holds a whole column.
     """
     spark = df.sparkSession
-    ranked, sizes = rank_rows(cells(df, key, cols), ["value", key], ["column_name"])
+    ranked, sizes, release = rank_rows(cells(df, key, cols), ["value", key], ["column_name"], checkpoint=False)
     need = []
     for (name,), n in sizes.items():
         for qi, p in enumerate(probs):
@@ -105,6 +106,7 @@ def exact_quartiles(df: DataFrame, key: str, cols: Sequence[str], probs: Sequenc
         (r["column_name"], r["pos"]): r["value"]
         for r in ranked.join(F.broadcast(wanted), ["column_name", "pos"]).select("column_name", "pos", "value").collect()
     }
+    release()
     rows = {}
     for name, qi, k, k1, frac in need:
         lo, hi = picked[(name, k)], picked[(name, k1)]
@@ -284,73 +286,33 @@ def histograms(df: DataFrame, cols: Sequence[str], bins: dict[str, int] | int) -
     )
 
 
-def _pairs(cols: Sequence[str]) -> list[tuple[int, int]]:
-    return [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-
-
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson r for every ordered pair on pairwise-complete rows, in one aggregation pass.
+    """Pearson r for every ordered pair on pairwise-complete rows.
 
-    r = sxy / sqrt(sxx * syy) from co-moments; NULL (never an error) with fewer than two
-    complete rows or a constant column; the diagonal is exactly 1 and r(a, b) = r(b, a).
+    NULL (never an error) with fewer than two complete rows or a constant column; the
+    diagonal is exactly 1 and r(a, b) = r(b, a). Co-moments come from one pass.
     """
-    xs = {c: F.when(present(c), F.col(c).cast("double")) for c in cols}
-    aggs = []
-    for i, j in _pairs(cols):
-        a, b = cols[i], cols[j]
-        aggs += [
-            F.regr_count(xs[b], xs[a]).alias(f"n_{i}_{j}"),
-            F.regr_sxy(xs[b], xs[a]).alias(f"sxy_{i}_{j}"),
-            F.regr_sxx(xs[b], xs[a]).alias(f"sxx_{i}_{j}"),
-            F.regr_syy(xs[b], xs[a]).alias(f"syy_{i}_{j}"),
-        ]
-    wide = df.agg(*aggs)
-    structs = []
-    for i, j in _pairs(cols):
-        n, sxy, sxx, syy = (F.col(f"{p}_{i}_{j}") for p in ("n", "sxy", "sxx", "syy"))
-        valid = (n >= 2) & (sxx > 0) & (syy > 0)
-        raw = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))
-        r = F.when(valid, F.lit(1.0) if i == j else raw)
-        structs.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), F.lit(i).alias("_i"), F.lit(j).alias("_j"), r.alias("r")))
-        if i != j:
-            structs.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"), F.lit(j).alias("_i"), F.lit(i).alias("_j"), r.alias("r")))
-    return wide.select(F.inline(F.array(*structs))).orderBy("_i", "_j").select("col_a", "col_b", "r")
+    cm = comoments(df, cols)
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            rows.append((a, b, cm.corr(min(i, j), max(i, j))))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
 
 
 def label_correlations(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """(feature, _order, r): correlation of each feature with the label, pairwise complete."""
-    y = F.when(present(label), F.col(label).cast("double"))
-    aggs = []
-    for i, c in enumerate(features):
-        x = F.when(present(c), F.col(c).cast("double"))
-        aggs += [
-            F.regr_count(y, x).alias(f"n_{i}"),
-            F.regr_sxy(y, x).alias(f"sxy_{i}"),
-            F.regr_sxx(y, x).alias(f"sxx_{i}"),
-            F.regr_syy(y, x).alias(f"syy_{i}"),
-            F.regr_slope(y, x).alias(f"slope_{i}"),
-            F.regr_intercept(y, x).alias(f"icpt_{i}"),
-            F.min(F.when(y.isNotNull(), x)).alias(f"xmin_{i}"),
-            F.max(F.when(y.isNotNull(), x)).alias(f"xmax_{i}"),
-        ]
-    wide = df.agg(*aggs)
-    structs = []
-    for i, c in enumerate(features):
-        n, sxy, sxx, syy = (F.col(f"{p}_{i}") for p in ("n", "sxy", "sxx", "syy"))
-        valid = (n >= 2) & (sxx > 0) & (syy > 0)
-        r = F.when(valid, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy))))
-        structs.append(
-            F.struct(
-                F.lit(c).alias("feature"),
-                F.lit(i).alias("_order"),
-                r.alias("r"),
-                F.col(f"slope_{i}").alias("slope"),
-                F.col(f"icpt_{i}").alias("intercept"),
-                F.col(f"xmin_{i}").alias("x_min"),
-                F.col(f"xmax_{i}").alias("x_max"),
-            )
-        )
-    return wide.select(F.inline(F.array(*structs)))
+    """(feature, _order, r, slope, intercept, x_min, x_max) of each feature against the label,
+    on the rows where both are present."""
+    cm = comoments(df, [*features, label])
+    y = len(features)
+    rows = []
+    for i, f in enumerate(features):
+        slope, icpt = cm.line(i, y)
+        has = cm.n[i, y] > 0
+        rows.append((f, i, cm.corr(i, y), slope, icpt, float(cm.lo[i, y]) if has else None, float(cm.hi[i, y]) if has else None))
+    return df.sparkSession.createDataFrame(
+        rows, "feature string, _order int, r double, slope double, intercept double, x_min double, x_max double"
+    )
 
 
 def _rank(order: list[Column]) -> Column:
