@@ -268,3 +268,24 @@ def load_or_train_model(spark: SparkSession, data_dir: str, model_name: str = "l
     rows = _model_rows(run, "linear")
     store.save(rows, model_name, 1)
     return rows.select(F.col("term_index").cast("int"), "term", "coef", F.lit("trained").alias("source")).orderBy("term_index")
+
+
+# Reference SQL (DuckDB): positions in md5 order, the first ceil(n/5) rows as the test set,
+# then five contiguous folds over the train rows, the first m mod 5 folds one row larger.
+SPLIT_ASSIGNMENT_SQL = """
+WITH c AS (SELECT row_id FROM study_rows WHERE age IS NOT NULL AND NOT isnan(age) AND sex IS NOT NULL AND NOT isnan(sex) AND bmi IS NOT NULL AND NOT isnan(bmi) AND bp IS NOT NULL AND NOT isnan(bp) AND s1 IS NOT NULL AND NOT isnan(s1) AND s2 IS NOT NULL AND NOT isnan(s2) AND s3 IS NOT NULL AND NOT isnan(s3) AND s4 IS NOT NULL AND NOT isnan(s4) AND s5 IS NOT NULL AND NOT isnan(s5) AND s6 IS NOT NULL AND NOT isnan(s6) AND target IS NOT NULL AND NOT isnan(target)),
+o AS (
+  SELECT row_id, row_number() OVER (ORDER BY md5('42:' || CAST(row_id AS VARCHAR)), row_id) - 1 AS g, count(*) OVER () AS n FROM c
+),
+s AS (SELECT row_id, g, n, CAST(ceil(n / 5.0) AS BIGINT) AS nt FROM o),
+t AS (
+  SELECT row_id, CASE WHEN g < nt THEN 'test' ELSE 'train' END AS split,
+         CASE WHEN g < nt THEN g ELSE g - nt END AS pos, (n - nt) // 5 AS base, (n - nt) % 5 AS extra
+  FROM s
+)
+SELECT row_id, split, CAST(pos AS BIGINT) AS pos,
+       CAST(CASE WHEN split = 'test' THEN NULL
+                 WHEN pos < extra * (base + 1) THEN pos // (base + 1) + 1
+                 ELSE extra + (pos - extra * (base + 1)) // base + 1 END AS INTEGER) AS fold
+FROM t
+"""

@@ -151,3 +151,84 @@ def score_visits_via_api(spark: SparkSession, data_dir: str) -> DataFrame:
     v = v.withColumn("errors", F.concat("_raw_errors", service))
     s = S.service_scores(F.col("errors"), S.model_prediction(terms, FEATURES), presets.RISK_CUTS, presets.RISK_LEVELS, presets.RISK_ADVICE)
     return v.select("visit_id", "errors", s.alias("_s")).select("visit_id", "errors", "_s.prediction", "_s.level")
+
+
+# Reference SQL (DuckDB) of the raw-visit jobs.
+SEX_ENCODING_SQL = "SELECT visit_id, sex AS sex_raw, CAST(CASE WHEN sex IS NULL THEN NULL WHEN sex = 'Hombre' THEN 0.051 ELSE -0.044 END AS DOUBLE) AS sex FROM patient_visits"
+
+FIXED_NORMALISATION_SQL = """
+SELECT visit_id, round_even(((CASE WHEN isnan(age) THEN NULL ELSE age END) - CAST(48.5 AS DOUBLE)) / CAST(13.1 AS DOUBLE) * CAST(0.0476 AS DOUBLE) * 1e5, 0) / 1e5 AS age, round_even(((CASE WHEN isnan(bmi) THEN NULL ELSE bmi END) - CAST(26.4 AS DOUBLE)) / CAST(4.4 AS DOUBLE) * CAST(0.0476 AS DOUBLE) * 1e5, 0) / 1e5 AS bmi, round_even(((CASE WHEN isnan(bp) THEN NULL ELSE bp END) - CAST(94.6 AS DOUBLE)) / CAST(13.8 AS DOUBLE) * CAST(0.0476 AS DOUBLE) * 1e5, 0) / 1e5 AS bp, round_even(((CASE WHEN isnan(s1) THEN NULL ELSE s1 END) - CAST(189.1 AS DOUBLE)) / CAST(34.6 AS DOUBLE) * CAST(0.0476 AS DOUBLE) * 1e5, 0) / 1e5 AS s1, round_even(((CASE WHEN isnan(s2) THEN NULL ELSE s2 END) - CAST(115.4 AS DOUBLE)) / CAST(30.4 AS DOUBLE) * CAST(0.0476 AS DOUBLE) * 1e5, 0) / 1e5 AS s2, round_even(((CASE WHEN isnan(s3) THEN NULL ELSE s3 END) - CAST(49.8 AS DOUBLE)) / CAST(12.9 AS DOUBLE) * CAST(0.0476 AS DOUBLE) * 1e5, 0) / 1e5 AS s3, round_even(((CASE WHEN isnan(s4) THEN NULL ELSE s4 END) - CAST(4.07 AS DOUBLE)) / CAST(1.29 AS DOUBLE) * CAST(0.0476 AS DOUBLE) * 1e5, 0) / 1e5 AS s4, round_even(((CASE WHEN isnan(s5) THEN NULL ELSE s5 END) - CAST(4.64 AS DOUBLE)) / CAST(0.52 AS DOUBLE) * CAST(0.0476 AS DOUBLE) * 1e5, 0) / 1e5 AS s5, round_even(((CASE WHEN isnan(s6) THEN NULL ELSE s6 END) - CAST(91.3 AS DOUBLE)) / CAST(11.5 AS DOUBLE) * CAST(0.0476 AS DOUBLE) * 1e5, 0) / 1e5 AS s6
+FROM patient_visits
+"""
+
+CLINICAL_BANDS_SQL = """
+SELECT visit_id,
+  CASE WHEN bmi IS NULL OR isnan(bmi) THEN NULL WHEN bmi < 18.5 THEN 'underweight' WHEN bmi < 25 THEN 'normal' WHEN bmi < 30 THEN 'overweight' ELSE 'obese' END AS bmi_band,
+  CASE WHEN bp IS NULL OR isnan(bp) THEN NULL WHEN bp < 70 THEN 'low' WHEN bp <= 100 THEN 'normal' WHEN bp <= 120 THEN 'elevated' ELSE 'high' END AS bp_band,
+  CASE WHEN s6 IS NULL OR isnan(s6) THEN NULL WHEN s6 < 100 THEN 'normal' WHEN s6 < 126 THEN 'prediabetes' ELSE 'diabetic range' END AS glucose_band
+FROM patient_visits
+"""
+
+RAW_DOMAIN_CHECK_SQL = """
+SELECT visit_id, errors, len(errors) = 0 AS valid
+FROM (SELECT visit_id, list_filter([CASE WHEN age IS NULL OR isnan(age) THEN 'age:missing' WHEN age < 18 OR age > 80 THEN 'age:out_of_range' END, CASE WHEN sex IS NULL THEN 'sex:missing' WHEN sex NOT IN ('Hombre', 'Mujer') THEN 'sex:not_allowed' END, CASE WHEN bmi IS NULL OR isnan(bmi) THEN 'bmi:missing' WHEN bmi < 15 OR bmi > 50 THEN 'bmi:out_of_range' END, CASE WHEN bp IS NULL OR isnan(bp) THEN 'bp:missing' WHEN bp < 60 OR bp > 140 THEN 'bp:out_of_range' END, CASE WHEN s1 IS NULL OR isnan(s1) THEN 's1:missing' WHEN s1 < 100 OR s1 > 300 THEN 's1:out_of_range' END, CASE WHEN s2 IS NULL OR isnan(s2) THEN 's2:missing' WHEN s2 < 50 OR s2 > 250 THEN 's2:out_of_range' END, CASE WHEN s3 IS NULL OR isnan(s3) THEN 's3:missing' WHEN s3 < 20 OR s3 > 100 THEN 's3:out_of_range' END, CASE WHEN s4 IS NULL OR isnan(s4) THEN 's4:missing' WHEN s4 < 1 OR s4 > 10 THEN 's4:out_of_range' END, CASE WHEN s5 IS NULL OR isnan(s5) THEN 's5:missing' WHEN s5 < 3.5 OR s5 > 6.5 THEN 's5:out_of_range' END, CASE WHEN s6 IS NULL OR isnan(s6) THEN 's6:missing' WHEN s6 < 60 OR s6 > 200 THEN 's6:out_of_range' END], lambda e: e IS NOT NULL) AS errors FROM patient_visits)
+"""
+
+VISIT_QUALITY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM patient_visits)
+SELECT 'age' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE age IS NULL OR isnan(age)) AS BIGINT) AS missing, CAST(count(*) FILTER (WHERE NOT isnan(age) AND (age < 18 OR age > 80)) AS BIGINT) AS out_of_domain, min((CASE WHEN isnan(age) THEN NULL ELSE age END)) AS min_value, max((CASE WHEN isnan(age) THEN NULL ELSE age END)) AS max_value FROM v
+UNION ALL SELECT 'sex' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE sex IS NULL) AS BIGINT) AS missing, CAST(count(*) FILTER (WHERE sex IS NOT NULL AND sex NOT IN ('Hombre', 'Mujer')) AS BIGINT) AS out_of_domain, CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM v
+UNION ALL SELECT 'bmi' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE bmi IS NULL OR isnan(bmi)) AS BIGINT) AS missing, CAST(count(*) FILTER (WHERE NOT isnan(bmi) AND (bmi < 15 OR bmi > 50)) AS BIGINT) AS out_of_domain, min((CASE WHEN isnan(bmi) THEN NULL ELSE bmi END)) AS min_value, max((CASE WHEN isnan(bmi) THEN NULL ELSE bmi END)) AS max_value FROM v
+UNION ALL SELECT 'bp' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE bp IS NULL OR isnan(bp)) AS BIGINT) AS missing, CAST(count(*) FILTER (WHERE NOT isnan(bp) AND (bp < 60 OR bp > 140)) AS BIGINT) AS out_of_domain, min((CASE WHEN isnan(bp) THEN NULL ELSE bp END)) AS min_value, max((CASE WHEN isnan(bp) THEN NULL ELSE bp END)) AS max_value FROM v
+UNION ALL SELECT 's1' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE s1 IS NULL OR isnan(s1)) AS BIGINT) AS missing, CAST(count(*) FILTER (WHERE NOT isnan(s1) AND (s1 < 100 OR s1 > 300)) AS BIGINT) AS out_of_domain, min((CASE WHEN isnan(s1) THEN NULL ELSE s1 END)) AS min_value, max((CASE WHEN isnan(s1) THEN NULL ELSE s1 END)) AS max_value FROM v
+UNION ALL SELECT 's2' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE s2 IS NULL OR isnan(s2)) AS BIGINT) AS missing, CAST(count(*) FILTER (WHERE NOT isnan(s2) AND (s2 < 50 OR s2 > 250)) AS BIGINT) AS out_of_domain, min((CASE WHEN isnan(s2) THEN NULL ELSE s2 END)) AS min_value, max((CASE WHEN isnan(s2) THEN NULL ELSE s2 END)) AS max_value FROM v
+UNION ALL SELECT 's3' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE s3 IS NULL OR isnan(s3)) AS BIGINT) AS missing, CAST(count(*) FILTER (WHERE NOT isnan(s3) AND (s3 < 20 OR s3 > 100)) AS BIGINT) AS out_of_domain, min((CASE WHEN isnan(s3) THEN NULL ELSE s3 END)) AS min_value, max((CASE WHEN isnan(s3) THEN NULL ELSE s3 END)) AS max_value FROM v
+UNION ALL SELECT 's4' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE s4 IS NULL OR isnan(s4)) AS BIGINT) AS missing, CAST(count(*) FILTER (WHERE NOT isnan(s4) AND (s4 < 1 OR s4 > 10)) AS BIGINT) AS out_of_domain, min((CASE WHEN isnan(s4) THEN NULL ELSE s4 END)) AS min_value, max((CASE WHEN isnan(s4) THEN NULL ELSE s4 END)) AS max_value FROM v
+UNION ALL SELECT 's5' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE s5 IS NULL OR isnan(s5)) AS BIGINT) AS missing, CAST(count(*) FILTER (WHERE NOT isnan(s5) AND (s5 < 3.5 OR s5 > 6.5)) AS BIGINT) AS out_of_domain, min((CASE WHEN isnan(s5) THEN NULL ELSE s5 END)) AS min_value, max((CASE WHEN isnan(s5) THEN NULL ELSE s5 END)) AS max_value FROM v
+UNION ALL SELECT 's6' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE s6 IS NULL OR isnan(s6)) AS BIGINT) AS missing, CAST(count(*) FILTER (WHERE NOT isnan(s6) AND (s6 < 60 OR s6 > 200)) AS BIGINT) AS out_of_domain, min((CASE WHEN isnan(s6) THEN NULL ELSE s6 END)) AS min_value, max((CASE WHEN isnan(s6) THEN NULL ELSE s6 END)) AS max_value FROM v
+"""
+
+SCALER_FIT_SQL = """
+WITH v AS (SELECT * FROM (SELECT DISTINCT * FROM patient_visits) WHERE len(list_filter([CASE WHEN age IS NULL OR isnan(age) THEN 'age:missing' WHEN age < 18 OR age > 80 THEN 'age:out_of_range' END, CASE WHEN sex IS NULL THEN 'sex:missing' WHEN sex NOT IN ('Hombre', 'Mujer') THEN 'sex:not_allowed' END, CASE WHEN bmi IS NULL OR isnan(bmi) THEN 'bmi:missing' WHEN bmi < 15 OR bmi > 50 THEN 'bmi:out_of_range' END, CASE WHEN bp IS NULL OR isnan(bp) THEN 'bp:missing' WHEN bp < 60 OR bp > 140 THEN 'bp:out_of_range' END, CASE WHEN s1 IS NULL OR isnan(s1) THEN 's1:missing' WHEN s1 < 100 OR s1 > 300 THEN 's1:out_of_range' END, CASE WHEN s2 IS NULL OR isnan(s2) THEN 's2:missing' WHEN s2 < 50 OR s2 > 250 THEN 's2:out_of_range' END, CASE WHEN s3 IS NULL OR isnan(s3) THEN 's3:missing' WHEN s3 < 20 OR s3 > 100 THEN 's3:out_of_range' END, CASE WHEN s4 IS NULL OR isnan(s4) THEN 's4:missing' WHEN s4 < 1 OR s4 > 10 THEN 's4:out_of_range' END, CASE WHEN s5 IS NULL OR isnan(s5) THEN 's5:missing' WHEN s5 < 3.5 OR s5 > 6.5 THEN 's5:out_of_range' END, CASE WHEN s6 IS NULL OR isnan(s6) THEN 's6:missing' WHEN s6 < 60 OR s6 > 200 THEN 's6:out_of_range' END], lambda e: e IS NOT NULL)) = 0)
+SELECT 'age' AS column_name, CAST(count(*) AS BIGINT) AS n, avg(age) AS mean, stddev_pop(age) AS std, CASE WHEN count(*) > 0 THEN 1 / sqrt(count(*)) END AS factor FROM v
+UNION ALL SELECT 'bmi' AS column_name, CAST(count(*) AS BIGINT) AS n, avg(bmi) AS mean, stddev_pop(bmi) AS std, CASE WHEN count(*) > 0 THEN 1 / sqrt(count(*)) END AS factor FROM v
+UNION ALL SELECT 'bp' AS column_name, CAST(count(*) AS BIGINT) AS n, avg(bp) AS mean, stddev_pop(bp) AS std, CASE WHEN count(*) > 0 THEN 1 / sqrt(count(*)) END AS factor FROM v
+UNION ALL SELECT 's1' AS column_name, CAST(count(*) AS BIGINT) AS n, avg(s1) AS mean, stddev_pop(s1) AS std, CASE WHEN count(*) > 0 THEN 1 / sqrt(count(*)) END AS factor FROM v
+UNION ALL SELECT 's2' AS column_name, CAST(count(*) AS BIGINT) AS n, avg(s2) AS mean, stddev_pop(s2) AS std, CASE WHEN count(*) > 0 THEN 1 / sqrt(count(*)) END AS factor FROM v
+UNION ALL SELECT 's3' AS column_name, CAST(count(*) AS BIGINT) AS n, avg(s3) AS mean, stddev_pop(s3) AS std, CASE WHEN count(*) > 0 THEN 1 / sqrt(count(*)) END AS factor FROM v
+UNION ALL SELECT 's4' AS column_name, CAST(count(*) AS BIGINT) AS n, avg(s4) AS mean, stddev_pop(s4) AS std, CASE WHEN count(*) > 0 THEN 1 / sqrt(count(*)) END AS factor FROM v
+UNION ALL SELECT 's5' AS column_name, CAST(count(*) AS BIGINT) AS n, avg(s5) AS mean, stddev_pop(s5) AS std, CASE WHEN count(*) > 0 THEN 1 / sqrt(count(*)) END AS factor FROM v
+UNION ALL SELECT 's6' AS column_name, CAST(count(*) AS BIGINT) AS n, avg(s6) AS mean, stddev_pop(s6) AS std, CASE WHEN count(*) > 0 THEN 1 / sqrt(count(*)) END AS factor FROM v
+"""
+
+VISIT_LABEL_JOIN_SQL = """
+SELECT v.visit_id, f.followup_id, f.recorded_at, f.progression
+FROM patient_visits v LEFT JOIN followups f ON v.visit_id = f.visit_id
+"""
+
+CURRENT_LABELS_SQL = """
+WITH usable AS (
+  SELECT f.* FROM followups f WHERE progression IS NOT NULL AND visit_id IN (SELECT visit_id FROM patient_visits)
+),
+latest AS (
+  SELECT visit_id, followup_id, recorded_at, progression FROM (
+    SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY recorded_at DESC, followup_id DESC) AS rn FROM usable
+  ) WHERE rn = 1
+)
+SELECT visit_id, followup_id, recorded_at, progression FROM latest
+"""
+
+TRAINING_TABLE_SQL = """
+WITH usable AS (
+  SELECT f.* FROM followups f WHERE progression IS NOT NULL AND visit_id IN (SELECT visit_id FROM patient_visits)
+),
+latest AS (
+  SELECT visit_id, followup_id, recorded_at, progression FROM (
+    SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY recorded_at DESC, followup_id DESC) AS rn FROM usable
+  ) WHERE rn = 1
+),
+v AS (SELECT * FROM (SELECT DISTINCT * FROM patient_visits) WHERE len(list_filter([CASE WHEN age IS NULL OR isnan(age) THEN 'age:missing' WHEN age < 18 OR age > 80 THEN 'age:out_of_range' END, CASE WHEN sex IS NULL THEN 'sex:missing' WHEN sex NOT IN ('Hombre', 'Mujer') THEN 'sex:not_allowed' END, CASE WHEN bmi IS NULL OR isnan(bmi) THEN 'bmi:missing' WHEN bmi < 15 OR bmi > 50 THEN 'bmi:out_of_range' END, CASE WHEN bp IS NULL OR isnan(bp) THEN 'bp:missing' WHEN bp < 60 OR bp > 140 THEN 'bp:out_of_range' END, CASE WHEN s1 IS NULL OR isnan(s1) THEN 's1:missing' WHEN s1 < 100 OR s1 > 300 THEN 's1:out_of_range' END, CASE WHEN s2 IS NULL OR isnan(s2) THEN 's2:missing' WHEN s2 < 50 OR s2 > 250 THEN 's2:out_of_range' END, CASE WHEN s3 IS NULL OR isnan(s3) THEN 's3:missing' WHEN s3 < 20 OR s3 > 100 THEN 's3:out_of_range' END, CASE WHEN s4 IS NULL OR isnan(s4) THEN 's4:missing' WHEN s4 < 1 OR s4 > 10 THEN 's4:out_of_range' END, CASE WHEN s5 IS NULL OR isnan(s5) THEN 's5:missing' WHEN s5 < 3.5 OR s5 > 6.5 THEN 's5:out_of_range' END, CASE WHEN s6 IS NULL OR isnan(s6) THEN 's6:missing' WHEN s6 < 60 OR s6 > 200 THEN 's6:out_of_range' END], lambda e: e IS NOT NULL)) = 0)
+SELECT v.visit_id AS row_id, round_even(((CASE WHEN isnan(age) THEN NULL ELSE age END) - CAST(48.5 AS DOUBLE)) / CAST(13.1 AS DOUBLE) * CAST(0.0476 AS DOUBLE) * 1e5, 0) / 1e5 AS age, CAST(CASE WHEN sex IS NULL THEN NULL WHEN sex = 'Hombre' THEN 0.051 ELSE -0.044 END AS DOUBLE) AS sex, round_even(((CASE WHEN isnan(bmi) THEN NULL ELSE bmi END) - CAST(26.4 AS DOUBLE)) / CAST(4.4 AS DOUBLE) * CAST(0.0476 AS DOUBLE) * 1e5, 0) / 1e5 AS bmi, round_even(((CASE WHEN isnan(bp) THEN NULL ELSE bp END) - CAST(94.6 AS DOUBLE)) / CAST(13.8 AS DOUBLE) * CAST(0.0476 AS DOUBLE) * 1e5, 0) / 1e5 AS bp, round_even(((CASE WHEN isnan(s1) THEN NULL ELSE s1 END) - CAST(189.1 AS DOUBLE)) / CAST(34.6 AS DOUBLE) * CAST(0.0476 AS DOUBLE) * 1e5, 0) / 1e5 AS s1, round_even(((CASE WHEN isnan(s2) THEN NULL ELSE s2 END) - CAST(115.4 AS DOUBLE)) / CAST(30.4 AS DOUBLE) * CAST(0.0476 AS DOUBLE) * 1e5, 0) / 1e5 AS s2, round_even(((CASE WHEN isnan(s3) THEN NULL ELSE s3 END) - CAST(49.8 AS DOUBLE)) / CAST(12.9 AS DOUBLE) * CAST(0.0476 AS DOUBLE) * 1e5, 0) / 1e5 AS s3, round_even(((CASE WHEN isnan(s4) THEN NULL ELSE s4 END) - CAST(4.07 AS DOUBLE)) / CAST(1.29 AS DOUBLE) * CAST(0.0476 AS DOUBLE) * 1e5, 0) / 1e5 AS s4, round_even(((CASE WHEN isnan(s5) THEN NULL ELSE s5 END) - CAST(4.64 AS DOUBLE)) / CAST(0.52 AS DOUBLE) * CAST(0.0476 AS DOUBLE) * 1e5, 0) / 1e5 AS s5, round_even(((CASE WHEN isnan(s6) THEN NULL ELSE s6 END) - CAST(91.3 AS DOUBLE)) / CAST(11.5 AS DOUBLE) * CAST(0.0476 AS DOUBLE) * 1e5, 0) / 1e5 AS s6,
+       latest.progression AS target
+FROM v JOIN latest ON v.visit_id = latest.visit_id
+"""
