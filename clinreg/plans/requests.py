@@ -13,14 +13,14 @@ from clinreg.functions.poly import polynomial_of
 from clinreg.operators import scoring as S
 from clinreg.session import job_dir
 from clinreg.sources.reports import write_table
-from clinreg.sources.tables import read_table
+from clinreg.sources.tables import read_table, spread
 
 FEATURES = presets.FEATURES
 INPUT_TYPE = "struct<" + ",".join(f"{f}:double" for f in FEATURES) + ">"
 
 
 def parse_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    req = read_table(spark, data_dir, "score_requests")
+    req = spread(read_table(spark, data_dir, "score_requests"))
     lo, hi = presets.NORMALISED_BOUNDS
     return S.parse_requests(req, "body", FEATURES, ["request_id", "received_at"], lo, hi)
 
@@ -64,7 +64,7 @@ def score_requests_batch(spark: SparkSession, data_dir: str, model_name: str = "
     quarantine of rejected rows with their reasons; return all rows from the written tables."""
     out = job_dir(spark, data_dir, "score_requests_batch")
     _, terms = S.latest_model_terms(read_table(spark, data_dir, "saved_models"), model_name)
-    scored = score_request_rows(read_table(spark, data_dir, "score_requests"), terms).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = score_request_rows(spread(read_table(spark, data_dir, "score_requests")), terms).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = write_table(scored.where("accepted"), f"{out}/accepted")
     rejected = write_table(scored.where(~F.col("accepted")), f"{out}/quarantine")
     scored.unpersist()
@@ -74,7 +74,7 @@ def score_requests_batch(spark: SparkSession, data_dir: str, model_name: str = "
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     _, terms = S.latest_model_terms(read_table(spark, data_dir, "saved_models"), "linear")
-    return score_request_rows(read_table(spark, data_dir, "score_requests"), terms)
+    return score_request_rows(spread(read_table(spark, data_dir, "score_requests")), terms)
 
 
 def risk_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,21 +54,22 @@ def _rows(pdf: pd.DataFrame) -> list[tuple]:
     return sorted(rows, key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(mid_dir):
+def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for path in glob.glob(os.path.join(mid_dir, "*.parquet")):
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, duck, mid_dir, name):
+def test_job_matches_reference_sql(spark, name, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     job, sql = CASES[name]
-    got = job(spark, mid_dir).toPandas()
-    exp = duck.execute(sql).df()
+    got = job(spark, folder).toPandas()
+    exp = _duck(folder).execute(sql).df()
     assert list(got.columns) == list(exp.columns)
     g, e = _rows(got), _rows(exp)
     assert len(g) == len(e)
