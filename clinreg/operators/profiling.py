@@ -82,37 +82,110 @@ def moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(F.array(*structs)))
 
 
-def exact_quartiles(df: DataFrame, key: str, cols: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
-    """Exact linearly interpolated quantiles per column: (column_name, q_0, q_1, ...).
-
-    With present values sorted v_0..v_(n-1), h = p(n-1), k = floor(h):
-    q(p) = v_k + (h - k)(v_(k+1) - v_k). Values are ranked with a distributed sort, then
-    only the (at most 2 per probability) needed order statistics are picked out, so no
-    task holds a whole column.
-    """
+def _interpolate(values_at: dict, name: str, n: int, probs: Sequence[float]) -> list[float]:
+    out = []
+    for p in probs:
+        h = p * (n - 1)
+        k = int(h // 1)
+        lo, hi = values_at[(name, k)], values_at[(name, min(k + 1, n - 1))]
+        out.append(lo + (h - k) * (hi - lo))
+    return out
+
+
+def _ranked_quantiles(df: DataFrame, key: str, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float]]:
+    """Exact quantiles from a full distributed sort of the present values."""
     spark = df.sparkSession
     ranked, sizes, release = rank_rows(cells(df, key, cols), ["value", key], ["column_name"], checkpoint=False)
-    need = []
+    wanted = set()
     for (name,), n in sizes.items():
-        for qi, p in enumerate(probs):
-            h = p * (n - 1)
-            k = int(h // 1)
-            need.append((name, qi, k, min(k + 1, n - 1), h - k))
-    wanted = spark.createDataFrame(
-        sorted({(c, k) for c, _, k, k1, _ in need} | {(c, k1) for c, _, k, k1, _ in need}), "column_name string, pos long"
-    )
-    # The needed order statistics are at most two per column and probability.
+        for p in probs:
+            k = int(p * (n - 1) // 1)
+            wanted.update({(name, k), (name, min(k + 1, n - 1))})
+    wanted_df = spark.createDataFrame(sorted(wanted), "column_name string, pos long")
     picked = {
         (r["column_name"], r["pos"]): r["value"]
-        for r in ranked.join(F.broadcast(wanted), ["column_name", "pos"]).select("column_name", "pos", "value").collect()
+        for r in ranked.join(F.broadcast(wanted_df), ["column_name", "pos"]).select("column_name", "pos", "value").collect()
     }
     release()
-    rows = {}
-    for name, qi, k, k1, frac in need:
-        lo, hi = picked[(name, k)], picked[(name, k1)]
-        rows.setdefault(name, [None] * len(probs))[qi] = lo + frac * (hi - lo)
+    return {name: _interpolate(picked, name, n, probs) for (name,), n in sizes.items()}
+
+
+def exact_quartiles(
+    df: DataFrame,
+    key: str,
+    cols: Sequence[str],
+    probs: Sequence[float] = (0.25, 0.5, 0.75),
+    accuracy: int = 10000,
+    max_bracket: int = 100_000,
+) -> DataFrame:
+    """Exact linearly interpolated quantiles per column: (column_name, q_0, q_1, ...).
+
+    With present values sorted v_0..v_(n-1), h = p(n-1), k = floor(h):
+    q(p) = v_k + (h - k)(v_(k+1) - v_k).
+
+    Approximate-then-refine: mergeable quantile sketches give, per column and probability,
+    a value bracket [lo, hi] around ranks k and k+1; one pass counts the values below and
+    inside each bracket, and a last pass collects only the bracket values, so the exact
+    order statistics are found without sorting the table. The collected size is checked
+    first (at most `max_bracket` values per bracket); if a bracket is too wide or misses a
+    rank, those columns fall back to a full distributed sort.
+    """
+    spark = df.sparkSession
+    clean = {c: F.when(present(c), F.col(c).cast("double")) for c in cols}
+    delta = 5.0 / accuracy
+    points = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-delta, delta)})
+    first = df.agg(
+        *[F.count(clean[c]).alias(f"n{i}") for i, c in enumerate(cols)],
+        *[F.percentile_approx(clean[c], points, accuracy).alias(f"a{i}") for i, c in enumerate(cols)],
+    ).collect()[0]
+    brackets = []  # (column index, prob index, lo, hi, k, k1)
+    n_of = {}
+    for i, c in enumerate(cols):
+        n = int(first[f"n{i}"])
+        n_of[c] = n
+        if n == 0:
+            continue
+        approx = dict(zip(points, first[f"a{i}"]))
+        for j, p in enumerate(probs):
+            k = int(p * (n - 1) // 1)
+            lo = approx[min(1.0, max(0.0, p - delta))]
+            hi = approx[min(1.0, max(0.0, p + delta))]
+            brackets.append((i, j, lo, hi, k, min(k + 1, n - 1)))
+    counts = df.agg(
+        *[F.count_if(clean[cols[i]] < lo).alias(f"b{i}_{j}") for i, j, lo, hi, _, _ in brackets],
+        *[F.count_if((clean[cols[i]] >= lo) & (clean[cols[i]] <= hi)).alias(f"w{i}_{j}") for i, j, lo, hi, _, _ in brackets],
+    ).collect()[0] if brackets else None
+    result: dict[str, list] = {c: [None] * len(probs) for c in cols}
+    to_collect, fallback = [], set()
+    for i, j, lo, hi, k, k1 in brackets:
+        below, inside = counts[f"b{i}_{j}"], counts[f"w{i}_{j}"]
+        if not (below <= k and k1 < below + inside):
+            fallback.add(cols[i])
+        elif lo == hi:
+            result[cols[i]][j] = lo
+        elif inside > max_bracket:
+            fallback.add(cols[i])
+        else:
+            to_collect.append((i, j, lo, hi, k, k1, below))
+    if to_collect:
+        bags = df.agg(
+            *[
+                F.sort_array(F.collect_list(F.when((clean[cols[i]] >= lo) & (clean[cols[i]] <= hi), clean[cols[i]]))).alias(f"v{i}_{j}")
+                for i, j, lo, hi, _, _, _ in to_collect
+            ]
+        ).collect()[0]
+        for i, j, lo, hi, k, k1, below in to_collect:
+            vals = bags[f"v{i}_{j}"]
+            h = probs[j] * (n_of[cols[i]] - 1)
+            v0, v1 = vals[k - below], vals[k1 - below]
+            result[cols[i]][j] = v0 + (h - k) * (v1 - v0)
+    if fallback:
+        exact = _ranked_quantiles(df, key, sorted(fallback), probs)
+        for c, qs in exact.items():
+            result[c] = qs
     schema = "column_name string, " + ", ".join(f"q_{i} double" for i in range(len(probs)))
-    return spark.createDataFrame([(name, *qs) for name, qs in rows.items()], schema)
+    rows = [(c, *result[c]) for c in cols if n_of.get(c, 0) > 0]
+    return spark.createDataFrame(rows, schema)
 
 
 def approx_quartiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -> DataFrame:

@@ -155,3 +155,17 @@ def test_table_shape_counts_all_rows(spark):
     assert P.table_shape(df, ["a"]).first().asDict() == {"rows": 2, "features": 1}
     assert math.isfinite(1.0)
     assert pd is not None and F is not None
+
+
+def test_exact_quartiles_refine_fallback_and_hot_value(spark):
+    rng = np.random.default_rng(11)
+    hot = [0.25] * 700 + list(rng.normal(size=1400))
+    wide = [(i, float(v), float(rng.normal()), None) for i, v in enumerate(hot)]
+    df = spark.createDataFrame(wide, "k long, hot double, plain double, empty double")
+    pdf = pd.DataFrame(wide, columns=["k", "hot", "plain", "empty"])
+    for kwargs in ({}, {"max_bracket": 1}, {"accuracy": 20}):
+        got = P.exact_quartiles(df, "k", ["hot", "plain", "empty"], **kwargs).toPandas().set_index("column_name")
+        assert "empty" not in got.index
+        for c in ("hot", "plain"):
+            exp = pdf[c].quantile([0.25, 0.5, 0.75]).to_numpy()
+            assert np.allclose(got.loc[c, ["q_0", "q_1", "q_2"]].to_numpy(dtype=float), exp, rtol=0, atol=1e-12), (c, kwargs)
