@@ -232,11 +232,12 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     gap = E.overfit_gap(metrics, ORDER)
     res = D.residuals(preds)
     write_table(res.select("model", "row_id", "pos", "predicted", "residual"), f"{out}/residuals")
-    write_table(D.qq_points(res), f"{out}/qq_points")
+    ranked = D.rank_residuals(res)
+    write_table(D.qq_points(res, ranked), f"{out}/qq_points")
     write_table(D.residual_density(res), f"{out}/residual_density")
     write_table(D.residual_sequence(res), f"{out}/residual_sequence")
     write_table(_curve_table(spark, run.suite), f"{out}/learning_curve")
-    sw = D.shapiro_wilk(res)
+    sw = D.shapiro_wilk(res, ranked_residuals=ranked)
     test = metrics.where(F.col("split") == "test").select("model", F.col("r2").alias("r2_test"), F.col("rmse").alias("rmse_test"), F.col("mae").alias("mae_test"))
     order = F.array_position(F.array(*[F.lit(m) for m in ORDER]), F.col("model"))
     joined = test.join(gap.select("model", "gap", "gap_label"), "model").join(sw.select("model", F.col("w").alias("shapiro_w"), F.col("p").alias("shapiro_p"), "normal"), "model", "left")

@@ -89,3 +89,12 @@ def test_residual_density_integrates_to_one(spark):
     a = got[got.model == "a"].iloc[0]
     vals = [r.residual for r in res.where("model = 'a'").collect()]
     assert a["std"] == pytest.approx(np.std(vals)) and math.isfinite(a["mean"])
+
+
+def test_actual_vs_predicted_line_ends_and_sequence(spark):
+    rows = [("m", 0, 10 + i, i, float(p), float(r), float(p + r)) for i, (p, r) in enumerate([(5, 1), (7, -3), (2, 0)])]
+    res = spark.createDataFrame(rows, "model string, model_order int, row_id long, pos long, predicted double, residual double, actual double")
+    avp = D.actual_vs_predicted(res).collect()
+    assert {(r.line_lo, r.line_hi) for r in avp} == {(2.0, 7.0)}
+    seq = D.residual_sequence(res).collect()
+    assert [(r.seq, r.residual) for r in seq] == [(0, 1.0), (1, -3.0), (2, 0.0)]

@@ -169,3 +169,12 @@ def test_exact_quartiles_refine_fallback_and_hot_value(spark):
         for c in ("hot", "plain"):
             exp = pdf[c].quantile([0.25, 0.5, 0.75]).to_numpy()
             assert np.allclose(got.loc[c, ["q_0", "q_1", "q_2"]].to_numpy(dtype=float), exp, rtol=0, atol=1e-12), (c, kwargs)
+
+
+def test_histogram_values_on_edges_match_numpy(spark):
+    for values, bins in (([float(i) for i in range(11)], 5), ([0.0, 0.1, 0.2, 0.3], 3), ([-1.0, -0.5, 0.0, 0.5, 1.0], 4), ([0.3, 0.7, 0.7, 1.1, 1.9], 7)):
+        rows = P.histograms(_values(spark, values), ["v"], bins).collect()
+        counts, edges = np.histogram(values, bins=bins, range=(min(values), max(values)))
+        assert [r["count"] for r in rows] == counts.tolist(), values
+        assert sum(r["count"] for r in rows) == len(values)
+        assert rows[-1].hi == max(values)
