@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinreg.operators.models import Suite
@@ -95,7 +95,7 @@ def compare_models(metrics: DataFrame, cv: DataFrame, model_order: Sequence[str]
     order = F.array_position(F.array(*[F.lit(m) for m in model_order]), F.col("model"))
     return (
         _wide(metrics)
-        .join(cv.select("model", "cv_mean", "cv_std"), "model", "left")
+        .join(F.broadcast(cv.select("model", "cv_mean", "cv_std")), "model", "left")
         .select(
             "model", "r2_train", "r2_test", "rmse_train", "rmse_test", "mae_train", "mae_test", "cv_mean", "cv_std",
             (F.col("r2_train") - F.col("r2_test")).alias("gap"),
@@ -106,20 +106,25 @@ def compare_models(metrics: DataFrame, cv: DataFrame, model_order: Sequence[str]
     )
 
 
-def with_selection(compare: DataFrame, model_order: Sequence[str], by: str = "r2_test") -> DataFrame:
-    """Mark the one model with the highest `by` (ties to the earlier declared model)."""
+def mark_best(table: DataFrame, model_order: Sequence[str], by: str, name: str, highest: bool = True) -> DataFrame:
+    """Add boolean `name`: true for exactly the model with the highest (or lowest) `by`,
+    ties to the earlier declared model. The table has one row per model, so the
+    unpartitioned window is bounded by the number of models."""
     order = F.array_position(F.array(*[F.lit(m) for m in model_order]), F.col("model"))
-    best = compare.select("model", F.col(by).alias("_v"), order.alias("_o")).orderBy(F.desc_nulls_last("_v"), "_o").limit(1)
+    key = F.desc_nulls_last(by) if highest else F.asc_nulls_last(by)
     return (
-        compare.join(F.broadcast(best.select(F.col("model").alias("_best"))), F.lit(True), "left")
-        .withColumn("selected", F.col("model") == F.col("_best"))
-        .drop("_best")
-        .withColumn("_o", order)
+        table.withColumn("_o", order)
+        .withColumn(name, F.row_number().over(Window.orderBy(key, F.col("_o"))) == 1)
         .orderBy("_o")
         .drop("_o")
     )
 
 
+def with_selection(compare: DataFrame, model_order: Sequence[str], by: str = "r2_test") -> DataFrame:
+    """Mark the one model with the highest `by` (ties to the earlier declared model)."""
+    return mark_best(compare, model_order, by, "selected")
+
+
 def best_model(compare: DataFrame, model_order: Sequence[str]) -> DataFrame:
     """Best model by highest test R^2 and by lowest test RMSE (ties to the earlier model)."""
     order = F.array_position(F.array(*[F.lit(m) for m in model_order]), F.col("model"))

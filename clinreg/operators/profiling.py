@@ -207,7 +207,7 @@ def describe_columns(df: DataFrame, key: str, cols: Sequence[str], approximate:
     m = moments(df, cols)
     q = approx_quartiles(df, cols) if approximate else exact_quartiles(df, key, cols)
     return (
-        m.join(q, "column_name", "left")
+        m.join(F.broadcast(q), "column_name", "left")
         .orderBy("_order")
         .select(
             "column_name",
@@ -254,7 +254,8 @@ def box_stats(df: DataFrame, key: str, cols: Sequence[str], whis: float = 1.5, a
         F.count_if((v < lf) | (v > uf)).alias("fliers"),
     )
     order = _position_table(spark, cols)
-    out = f.join(stats, "column_name", "left").join(F.broadcast(order), "column_name").orderBy("_order")
+    # Both sides hold one row per column.
+    out = f.join(F.broadcast(stats), "column_name", "left").join(F.broadcast(order), "column_name").orderBy("_order")
     if approximate:
         return out.select("column_name", "q1", "median", "q3", "lower_fence", "upper_fence", F.coalesce("fliers", F.lit(0)).cast("long").alias("fliers"))
     return out.select(
@@ -282,9 +283,10 @@ def iqr_outlier_counts(outliers: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Outliers per column, columns without any included with 0."""
     spark = outliers.sparkSession
     counts = outliers.groupBy("column_name").agg(F.count(F.lit(1)).alias("outliers"))
+    # One row per column on both sides.
     return (
-        F.broadcast(_position_table(spark, cols))
-        .join(counts, "column_name", "left")
+        _position_table(spark, cols)
+        .join(F.broadcast(counts), "column_name", "left")
         .orderBy("_order")
         .select("column_name", F.coalesce("outliers", F.lit(0)).cast("long").alias("outliers"))
     )

@@ -121,13 +121,15 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def _response_curve(run: Run, points: int = 200, feature: str = "bmi") -> DataFrame:
     """Predictions along an even grid of one feature, the others at their means (all complete rows)."""
     spark = run.split.sparkSession
+    # One aggregate row: the grid ends and the other features' means.
     stats = run.split.agg(
         F.min(feature).alias("_lo"), F.max(feature).alias("_hi"), *[F.avg(c).alias(f"_m_{c}") for c in FEATURES if c != feature]
-    )
-    grid = spark.range(points).select(F.col("id").cast("int").alias("point")).crossJoin(F.broadcast(stats))
-    step = (F.col("_hi") - F.col("_lo")) / F.lit(points - 1)
-    x = F.when(F.col("point") == points - 1, F.col("_hi")).otherwise(F.col("_lo") + F.col("point").cast("double") * step)
-    grid = grid.select("point", *[(x if c == feature else F.col(f"_m_{c}")).alias(c) for c in FEATURES])
+    ).collect()[0]
+    lo, hi = F.lit(stats["_lo"]).cast("double"), F.lit(stats["_hi"]).cast("double")
+    grid = spark.range(points).select(F.col("id").cast("int").alias("point"))
+    step = (hi - lo) / F.lit(points - 1)
+    x = F.when(F.col("point") == points - 1, hi).otherwise(lo + F.col("point").cast("double") * step)
+    grid = grid.select("point", *[(x if c == feature else F.lit(stats[f"_m_{c}"]).cast("double")).alias(c) for c in FEATURES])
     structs = [F.struct(F.lit(m.name).alias("model"), F.lit(i).alias("_o"), run.suite.prediction(m.name).alias("prediction")) for i, m in enumerate(run.suite.models)]
     return (
         grid.select("point", F.col(feature).alias(feature), F.inline(F.array(*structs)))
@@ -239,14 +241,11 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(_curve_table(spark, run.suite), f"{out}/learning_curve")
     sw = D.shapiro_wilk(res, ranked_residuals=ranked)
     test = metrics.where(F.col("split") == "test").select("model", F.col("r2").alias("r2_test"), F.col("rmse").alias("rmse_test"), F.col("mae").alias("mae_test"))
-    order = F.array_position(F.array(*[F.lit(m) for m in ORDER]), F.col("model"))
-    joined = test.join(gap.select("model", "gap", "gap_label"), "model").join(sw.select("model", F.col("w").alias("shapiro_w"), F.col("p").alias("shapiro_p"), "normal"), "model", "left")
-    best = joined.select("model", "r2_test", order.alias("_o")).orderBy(F.desc_nulls_last("r2_test"), "_o").limit(1).select(F.col("model").alias("_best"))
-    return (
-        joined.join(F.broadcast(best), F.lit(True), "left")
-        .select("model", "r2_test", "rmse_test", "mae_test", "gap", "gap_label", "shapiro_w", "shapiro_p", "normal", (F.col("model") == F.col("_best")).alias("best"), order.alias("_o"))
-        .orderBy("_o")
-        .drop("_o")
+    joined = test.join(F.broadcast(gap.select("model", "gap", "gap_label")), "model").join(
+        F.broadcast(sw.select("model", F.col("w").alias("shapiro_w"), F.col("p").alias("shapiro_p"), "normal")), "model", "left"
+    )
+    return E.mark_best(joined, ORDER, "r2_test", "best").select(
+        "model", "r2_test", "rmse_test", "mae_test", "gap", "gap_label", "shapiro_w", "shapiro_p", "normal", "best"
     )
 
 

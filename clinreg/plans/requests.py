@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinreg import presets
@@ -81,12 +81,13 @@ def risk_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted rows per level, all four levels, with each level's share."""
     levels = spark.createDataFrame([(i + 1, lv) for i, lv in enumerate(presets.RISK_LEVELS)], "position int, level string")
     counts = _scored(spark, data_dir).where("accepted").groupBy("level").agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.agg(F.sum("rows").alias("_t"))
+    # Four rows, so the unpartitioned window for the total is bounded.
+    total = F.sum("rows").over(Window.partitionBy())
     return (
         F.broadcast(levels)
         .join(counts, "level", "left")
-        .crossJoin(F.broadcast(total))
-        .select("position", "level", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), F.when(F.col("_t") > 0, F.coalesce("rows", F.lit(0)) / F.col("_t")).alias("share"))
+        .withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long"))
+        .select("position", "level", "rows", F.when(total > 0, F.col("rows") / total).alias("share"))
         .orderBy("position")
     )
 

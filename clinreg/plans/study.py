@@ -125,7 +125,7 @@ def profile_study_table(spark: SparkSession, data_dir: str) -> DataFrame:
     outliers = P.iqr_outliers(df, KEY, COLUMNS, quartiles=quartiles)
     moments = P.moments(df, COLUMNS)
     describe = (
-        moments.join(quartiles, "column_name", "left")
+        moments.join(F.broadcast(quartiles), "column_name", "left")
         .orderBy("_order")
         .select(
             "column_name", F.col("count").cast("long"), "mean", "std", "min",
