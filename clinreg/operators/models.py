@@ -212,8 +212,3 @@ def fit_suite(
         suite.curve.extend(pool.map(curve_one, jobs))
     pool.shutdown()
     return suite
-
-
-def predict(df: DataFrame, terms: Sequence[tuple[Sequence[int], float]], features: Sequence[str]) -> Column:
-    """Prediction of a model given as (powers, coef) terms; NULL if a used feature is NULL."""
-    return polynomial_column(terms, features)

@@ -114,7 +114,7 @@ def service_scores(
     advice: Mapping[str, str],
     digits: int = 2,
 ) -> Column:
-    """Service contract as one bound struct (accepted, prediction, level, description).
+    """Scoring-service rules as one bound struct (accepted, prediction, level, description).
 
     Rows without errors get the prediction rounded half-even to `digits` and banded on the
     rounded value; others get NULLs. Every intermediate value is computed once.

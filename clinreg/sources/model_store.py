@@ -7,7 +7,6 @@ that partition, so saving again never adds rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +84,3 @@ class ModelStore:
             .partitionBy("model_name", "version")
             .parquet(self.store_dir)
         )
-
-
-def coefficient_rows(model_rows: DataFrame, columns: Sequence[str] = ("term_index", "term", "powers", "coef")) -> DataFrame:
-    return model_rows.select(*columns).orderBy("term_index")

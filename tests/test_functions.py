@@ -3,7 +3,6 @@ from statistics import NormalDist
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from clinreg.functions.columns import round_half_even
 from clinreg.functions.normal import norm_cdf, norm_ppf
@@ -70,4 +69,3 @@ def test_polynomial_column_matches_numpy(spark):
 def test_zero_term_model_is_constant(spark):
     df = spark.createDataFrame([(1.0,)], "a double")
     assert df.select(polynomial_column([((0,), 4.0)], ["a"])).first()[0] == 4.0
-    assert df.select(F.lit(1)).count() == 1

@@ -1,9 +1,6 @@
-import math
-
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from clinreg import presets
 from clinreg.operators import profiling as P
@@ -153,8 +150,6 @@ def test_iqr_outliers_strict(spark):
 def test_table_shape_counts_all_rows(spark):
     df = spark.createDataFrame([(1, None), (2, None)], "k long, a double")
     assert P.table_shape(df, ["a"]).first().asDict() == {"rows": 2, "features": 1}
-    assert math.isfinite(1.0)
-    assert pd is not None and F is not None
 
 
 def test_exact_quartiles_refine_fallback_and_hot_value(spark):

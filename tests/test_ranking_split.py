@@ -1,7 +1,6 @@
 import hashlib
 
 import numpy as np
-import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -52,7 +51,6 @@ def test_split_matches_brute_force(spark, small_dir):
     train = g[g.split == "train"]
     assert train.fold.tolist() == sorted(train.fold.tolist())
     assert g[g.split == "test"].fold.isna().all()
-    assert isinstance(pd.DataFrame(), pd.DataFrame)
 
 
 def test_split_is_independent_of_partitioning(spark, small_dir):
