@@ -2,8 +2,8 @@
 outliers and correlations.
 
 All operators take the table and the column names; NaN is treated as missing. Results are
-small tables (one row per column, bin or pair); the row-level work is aggregations and one
-range-partitioned sort for exact quantiles.
+small tables (one row per column, bin or pair); the row-level work is aggregation passes,
+including exact quantiles, which are found by distributed selection rather than a sort.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from clinreg.functions.columns import present
 from clinreg.operators.comoments import comoments
-from clinreg.operators.ranking import rank_rows
 
 
 def _position_table(spark, names: Sequence[str], name_col: str = "column_name") -> DataFrame:
@@ -92,22 +91,36 @@ def _interpolate(values_at: dict, name: str, n: int, probs: Sequence[float]) ->
     return out
 
 
-def _ranked_quantiles(df: DataFrame, key: str, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float]]:
-    """Exact quantiles from a full distributed sort of the present values."""
-    spark = df.sparkSession
-    ranked, sizes, release = rank_rows(cells(df, key, cols), ["value", key], ["column_name"], checkpoint=False)
-    wanted = set()
-    for (name,), n in sizes.items():
-        for p in probs:
-            k = int(p * (n - 1) // 1)
-            wanted.update({(name, k), (name, min(k + 1, n - 1))})
-    wanted_df = spark.createDataFrame(sorted(wanted), "column_name string, pos long")
-    picked = {
-        (r["column_name"], r["pos"]): r["value"]
-        for r in ranked.join(F.broadcast(wanted_df), ["column_name", "pos"]).select("column_name", "pos", "value").collect()
-    }
-    release()
-    return {name: _interpolate(picked, name, n, probs) for (name,), n in sizes.items()}
+def _refine(long: DataFrame, targets: dict, bins: int) -> None:
+    """One counting pass that narrows every open bracket around its target rank.
+
+    targets: id -> dict(column, rank, lo, hi, below, inside). Values of the bracket are cut
+    into `bins` equal-width bins; the bin holding the rank becomes the new bracket, bounded by
+    that bin's actual smallest and largest values, so `below` and `inside` stay exact.
+    """
+    spark = long.sparkSession
+    open_ = {t: v for t, v in targets.items() if v["lo"] < v["hi"]}
+    rows = [(t, v["column"], float(v["lo"]), float(v["hi"]), (float(v["hi"]) - float(v["lo"])) / bins) for t, v in open_.items()]
+    brackets = spark.createDataFrame(rows, "tid int, column_name string, lo double, hi double, w double")
+    x, lo, w = F.col("value"), F.col("lo"), F.col("w")
+    hist = (
+        long.join(F.broadcast(brackets), "column_name")
+        .where((x >= lo) & (x <= F.col("hi")))
+        .withColumn("bin", F.least(F.lit(bins - 1), F.floor((x - lo) / w).cast("int")))
+        .groupBy("tid", "bin")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("vmin"), F.max("value").alias("vmax"))
+        .collect()
+    )
+    per: dict[int, list] = {}
+    for r in hist:
+        per.setdefault(r["tid"], []).append(r)
+    for t, v in open_.items():
+        seen = v["below"]
+        for r in sorted(per.get(t, []), key=lambda r: r["bin"]):
+            if seen + r["n"] > v["rank"]:
+                v.update(lo=r["vmin"], hi=r["vmax"], below=seen, inside=r["n"])
+                break
+            seen += r["n"]
 
 
 def exact_quartiles(
@@ -117,18 +130,20 @@ def exact_quartiles(
     probs: Sequence[float] = (0.25, 0.5, 0.75),
     accuracy: int = 10000,
     max_bracket: int = 100_000,
+    bins: int = 256,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles per column: (column_name, q_0, q_1, ...).
 
     With present values sorted v_0..v_(n-1), h = p(n-1), k = floor(h):
     q(p) = v_k + (h - k)(v_(k+1) - v_k).
 
-    Approximate-then-refine: mergeable quantile sketches give, per column and probability,
-    a value bracket [lo, hi] around ranks k and k+1; one pass counts the values below and
-    inside each bracket, and a last pass collects only the bracket values, so the exact
-    order statistics are found without sorting the table. The collected size is checked
-    first (at most `max_bracket` values per bracket); if a bracket is too wide or misses a
-    rank, those columns fall back to a full distributed sort.
+    Distributed selection without sorting the table. Mergeable quantile sketches give a value
+    bracket around each needed rank (k and k+1); a pass counts the values below and inside
+    each bracket. Brackets holding more than `max_bracket` values are narrowed by counting
+    passes over `bins` equal-width bins (each pass shrinks them about `bins`-fold); a bracket
+    of one repeated value is resolved at once. Finally only the bracket values are collected,
+    so the driver receives at most `max_bracket` values per needed rank, whatever the size of
+    the table, and the shuffles carry only partial counts.
     """
     spark = df.sparkSession
     clean = {c: F.when(present(c), F.col(c).cast("double")) for c in cols}
@@ -136,55 +151,57 @@ def exact_quartiles(
     points = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-delta, delta)})
     first = df.agg(
         *[F.count(clean[c]).alias(f"n{i}") for i, c in enumerate(cols)],
+        *[F.min(clean[c]).alias(f"lo{i}") for i, c in enumerate(cols)],
+        *[F.max(clean[c]).alias(f"hi{i}") for i, c in enumerate(cols)],
         *[F.percentile_approx(clean[c], points, accuracy).alias(f"a{i}") for i, c in enumerate(cols)],
     ).collect()[0]
-    brackets = []  # (column index, prob index, lo, hi, k, k1)
-    n_of = {}
+    n_of, targets = {}, {}
     for i, c in enumerate(cols):
         n = int(first[f"n{i}"])
         n_of[c] = n
         if n == 0:
             continue
         approx = dict(zip(points, first[f"a{i}"]))
-        for j, p in enumerate(probs):
+        for p in probs:
             k = int(p * (n - 1) // 1)
-            lo = approx[min(1.0, max(0.0, p - delta))]
-            hi = approx[min(1.0, max(0.0, p + delta))]
-            brackets.append((i, j, lo, hi, k, min(k + 1, n - 1)))
-    counts = df.agg(
-        *[F.count_if(clean[cols[i]] < lo).alias(f"b{i}_{j}") for i, j, lo, hi, _, _ in brackets],
-        *[F.count_if((clean[cols[i]] >= lo) & (clean[cols[i]] <= hi)).alias(f"w{i}_{j}") for i, j, lo, hi, _, _ in brackets],
-    ).collect()[0] if brackets else None
-    result: dict[str, list] = {c: [None] * len(probs) for c in cols}
-    to_collect, fallback = [], set()
-    for i, j, lo, hi, k, k1 in brackets:
-        below, inside = counts[f"b{i}_{j}"], counts[f"w{i}_{j}"]
-        if not (below <= k and k1 < below + inside):
-            fallback.add(cols[i])
-        elif lo == hi:
-            result[cols[i]][j] = lo
-        elif inside > max_bracket:
-            fallback.add(cols[i])
-        else:
-            to_collect.append((i, j, lo, hi, k, k1, below))
+            for rank in {k, min(k + 1, n - 1)}:
+                if any(t["column"] == c and t["rank"] == rank for t in targets.values()):
+                    continue
+                lo = approx[min(1.0, max(0.0, p - delta))]
+                hi = approx[min(1.0, max(0.0, p + delta))]
+                targets[len(targets)] = {"column": c, "i": i, "rank": rank, "lo": lo, "hi": hi, "min": first[f"lo{i}"], "max": first[f"hi{i}"]}
+    if targets:
+        ids = sorted(targets)
+        counts = df.agg(
+            *[F.count_if(clean[targets[t]["column"]] < targets[t]["lo"]).alias(f"b{t}") for t in ids],
+            *[F.count_if((clean[targets[t]["column"]] >= targets[t]["lo"]) & (clean[targets[t]["column"]] <= targets[t]["hi"])).alias(f"w{t}") for t in ids],
+        ).collect()[0]
+        for t in ids:
+            v = targets[t]
+            v["below"], v["inside"] = counts[f"b{t}"], counts[f"w{t}"]
+            if not (v["below"] <= v["rank"] < v["below"] + v["inside"]):
+                # The sketch missed the rank: start from the column's full range.
+                v.update(lo=v["min"], hi=v["max"], below=0, inside=n_of[v["column"]])
+    long = cells(df, key, cols)
+    while any(v["lo"] < v["hi"] and v["inside"] > max_bracket for v in targets.values()):
+        _refine(long, {t: v for t, v in targets.items() if v["inside"] > max_bracket}, bins)
+    values = {}
+    to_collect = [t for t, v in targets.items() if v["lo"] < v["hi"]]
+    for t, v in targets.items():
+        if v["lo"] == v["hi"]:
+            values[(v["column"], v["rank"])] = v["lo"]
     if to_collect:
         bags = df.agg(
             *[
-                F.sort_array(F.collect_list(F.when((clean[cols[i]] >= lo) & (clean[cols[i]] <= hi), clean[cols[i]]))).alias(f"v{i}_{j}")
-                for i, j, lo, hi, _, _, _ in to_collect
+                F.sort_array(F.collect_list(F.when((clean[targets[t]["column"]] >= targets[t]["lo"]) & (clean[targets[t]["column"]] <= targets[t]["hi"]), clean[targets[t]["column"]]))).alias(f"v{t}")
+                for t in to_collect
             ]
         ).collect()[0]
-        for i, j, lo, hi, k, k1, below in to_collect:
-            vals = bags[f"v{i}_{j}"]
-            h = probs[j] * (n_of[cols[i]] - 1)
-            v0, v1 = vals[k - below], vals[k1 - below]
-            result[cols[i]][j] = v0 + (h - k) * (v1 - v0)
-    if fallback:
-        exact = _ranked_quantiles(df, key, sorted(fallback), probs)
-        for c, qs in exact.items():
-            result[c] = qs
+        for t in to_collect:
+            v = targets[t]
+            values[(v["column"], v["rank"])] = bags[f"v{t}"][v["rank"] - v["below"]]
     schema = "column_name string, " + ", ".join(f"q_{i} double" for i in range(len(probs)))
-    rows = [(c, *result[c]) for c in cols if n_of.get(c, 0) > 0]
+    rows = [(c, *_interpolate(values, c, n_of[c], probs)) for c in cols if n_of.get(c, 0) > 0]
     return spark.createDataFrame(rows, schema)
 
 

@@ -158,7 +158,7 @@ def test_exact_quartiles_refine_fallback_and_hot_value(spark):
     wide = [(i, float(v), float(rng.normal()), None) for i, v in enumerate(hot)]
     df = spark.createDataFrame(wide, "k long, hot double, plain double, empty double")
     pdf = pd.DataFrame(wide, columns=["k", "hot", "plain", "empty"])
-    for kwargs in ({}, {"max_bracket": 1}, {"accuracy": 20}):
+    for kwargs in ({}, {"max_bracket": 1}, {"max_bracket": 3, "bins": 4}, {"accuracy": 20}, {"accuracy": 2, "max_bracket": 5, "bins": 2}):
         got = P.exact_quartiles(df, "k", ["hot", "plain", "empty"], **kwargs).toPandas().set_index("column_name")
         assert "empty" not in got.index
         for c in ("hot", "plain"):
