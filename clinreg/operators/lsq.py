@@ -39,7 +39,7 @@ except (ImportError, AttributeError, ValueError):
     pass
 
 FACTOR_SCHEMA = "interval int, rows long, width int, r binary"
-_FLUSH_ROWS = 4096
+_FLUSH_ROWS = 16384
 _FAN_IN = 16
 
 
@@ -89,26 +89,33 @@ def _unpack(width: int, blob: bytes) -> np.ndarray:
 
 def _factor_partition(features: Sequence[str], label: str, powers: Sequence[Sequence[int]]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: dict[int, list] = {}
+        factor: dict[int, np.ndarray] = {}
+        pending: dict[int, list[np.ndarray]] = {}
+        waiting: dict[int, int] = {}
+        rows: dict[int, int] = {}
+
+        def fold(iv: int) -> None:
+            parts = ([factor[iv]] if iv in factor else []) + pending.pop(iv)
+            factor[iv] = _qr_r(np.vstack(parts))
+            waiting.pop(iv)
+
         for pdf in batches:
             if pdf.empty:
                 continue
             for iv, grp in pdf.groupby("interval", sort=False):
+                iv = int(iv)
                 x = grp[list(features)].to_numpy(dtype=float)
                 block = np.hstack([_expand(x, powers), grp[[label]].to_numpy(dtype=float)])
-                st = state.setdefault(int(iv), [None, [], 0, 0])
-                st[1].append(block)
-                st[2] += len(block)
-                st[3] += len(block)
-                if st[3] >= _FLUSH_ROWS:
-                    parts = ([st[0]] if st[0] is not None else []) + st[1]
-                    st[0], st[1], st[3] = _qr_r(np.vstack(parts)), [], 0
-        out = []
-        for iv, (r, pending, rows, _) in state.items():
-            parts = ([r] if r is not None else []) + pending
-            out.append(_pack(iv, rows, _qr_r(np.vstack(parts))))
-        if out:
-            yield pd.DataFrame(out)
+                pending.setdefault(iv, []).append(block)
+                waiting[iv] = waiting.get(iv, 0) + len(block)
+                rows[iv] = rows.get(iv, 0) + len(block)
+            # Bound the buffered rows of all intervals together, folding the largest first.
+            while sum(waiting.values()) > _FLUSH_ROWS:
+                fold(max(waiting, key=waiting.get))
+        for iv in list(waiting):
+            fold(iv)
+        if factor:
+            yield pd.DataFrame([_pack(iv, rows[iv], r) for iv, r in factor.items()])
 
     return run
 

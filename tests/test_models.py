@@ -95,3 +95,23 @@ def test_training_residuals_sum_to_zero(spark, fitted):
     for m in MODELS[:2]:
         pred = suite.fits[m.name].intercept + _expand(train[FEATS].to_numpy(), m.degree) @ suite.fits[m.name].coef
         assert abs((train.target - pred).sum()) < 1e-6 * len(train)
+
+
+def test_interval_factors_reproduce_gram_matrices(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from clinreg.operators import lsq
+
+    monkeypatch.setattr(lsq, "_FLUSH_ROWS", 7)
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(600, 3))
+    y = x @ np.array([1.0, -2.0, 0.5]) + rng.normal(size=600)
+    rows = [(int(i % 9), *map(float, xi), float(yi)) for i, (xi, yi) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "iv int, a double, b double, c double, y double").repartition(5)
+    factors = lsq.interval_factors(df, F.col("iv"), ["a", "b", "c"], "y", 2)
+    assert sorted(factors) == list(range(9))
+    for iv, (n, r) in factors.items():
+        sel = np.array([i % 9 == iv for i in range(600)])
+        design = np.column_stack([np.ones(sel.sum()), _expand(x[sel], 2), y[sel]])
+        assert n == sel.sum()
+        assert np.allclose(r.T @ r, design.T @ design, rtol=1e-9, atol=1e-8)
