@@ -36,15 +36,17 @@ def build_session(master: str | None = None, app: str = "clinreg", shuffle_parti
 def output_root(spark: SparkSession) -> str:
     """Shared folder for written tables (reports, model stores, quarantines, checkpoints).
 
-    Uses the `clinreg.output.dir` setting when present, else a `clinreg` folder inside
-    the cluster's `spark.checkpoint.dir`. Both must name storage every executor can reach.
+    Uses the `clinreg.output.dir` setting when present, else a `clinreg` folder inside the
+    cluster's `spark.checkpoint.dir`, else inside the session's warehouse folder
+    (`spark.sql.warehouse.dir`, where Spark keeps managed tables). Whichever is used must
+    name storage every executor can reach.
     """
     explicit = spark.conf.get(OUTPUT_CONF, None)
     if explicit:
         return explicit.rstrip("/")
     base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir (or clinreg.output.dir) to a shared folder for written tables")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/") + "/clinreg"
 
 
