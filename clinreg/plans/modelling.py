@@ -34,9 +34,11 @@ class Run:
     suite: Suite
 
 
-def split_study(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SplitPlan]:
+def split_study(
+    spark: SparkSession, data_dir: str, test_share: float = presets.TEST_SHARE, seed: int = presets.SPLIT_SEED
+) -> tuple[DataFrame, SplitPlan]:
     df = load_labelled_table(spark, data_dir)
-    return split_rows(df, KEY, FEATURES, LABEL, presets.TEST_SHARE, presets.SPLIT_SEED, presets.N_FOLDS)
+    return split_rows(df, KEY, FEATURES, LABEL, test_share, seed, presets.N_FOLDS)
 
 
 def run_models(spark: SparkSession, data_dir: str, models=MODELS, cross_validate: bool = True, curves: bool = False) -> Run:
@@ -45,8 +47,11 @@ def run_models(spark: SparkSession, data_dir: str, models=MODELS, cross_validate
     return Run(split, plan, suite)
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    split, _ = split_study(spark, data_dir)
+def train_test_split(
+    spark: SparkSession, data_dir: str, test_share: float = presets.TEST_SHARE, seed: int = presets.SPLIT_SEED
+) -> DataFrame:
+    """Complete rows with their split, position within the split and fold (train rows)."""
+    split, _ = split_study(spark, data_dir, test_share, seed)
     return split.select(F.col(KEY).alias("row_id"), "split", "pos", "fold")
 
 
@@ -119,6 +124,8 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _response_curve(run: Run, points: int = 200, feature: str = "bmi") -> DataFrame:
+    if feature not in FEATURES or points < 2:
+        raise ValueError("feature must be a model input and points at least 2")
     """Predictions along an even grid of one feature, the others at their means (all complete rows)."""
     spark = run.split.sparkSession
     # One aggregate row: the grid ends and the other features' means.
@@ -138,8 +145,9 @@ def _response_curve(run: Run, points: int = 200, feature: str = "bmi") -> DataFr
     )
 
 
-def response_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _response_curve(run_models(spark, data_dir, cross_validate=False))
+def response_curve(spark: SparkSession, data_dir: str, feature: str = "bmi", points: int = 200) -> DataFrame:
+    """Each model's prediction along an even grid of one feature, the others at their means."""
+    return _response_curve(run_models(spark, data_dir, cross_validate=False), points, feature)
 
 
 def _preds(run: Run) -> DataFrame:
@@ -204,13 +212,19 @@ def _model_rows(run: Run, name: str) -> DataFrame:
     return run.suite.coefficients(run.split.sparkSession).where(F.col("model") == name)
 
 
-def train_compare_select(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_compare_select(spark: SparkSession, data_dir: str, by: str = "r2_test") -> DataFrame:
     """Split, fit the three models, cross-validate, compare; write the comparison and the
-    response curves, and save the winner (train-split fit) under the next version."""
+    response curves, and save the winner (train-split fit) under the next version.
+
+    The winner has the highest `by` ('r2_test' by default, or 'cv_mean' to select on the
+    training folds only), ties to the earlier declared model.
+    """
+    if by not in ("r2_test", "cv_mean"):
+        raise ValueError("select by 'r2_test' or 'cv_mean'")
     out = job_dir(spark, data_dir, "train_compare_select")
     run = run_models(spark, data_dir)
     preds = _preds(run).persist()
-    compare = write_table(E.with_selection(_compare_from(spark, run, preds), ORDER), f"{out}/comparison")
+    compare = write_table(E.with_selection(_compare_from(spark, run, preds), ORDER, by), f"{out}/comparison")
     preds.unpersist()
     winner = compare.where("selected").select("model").collect()[0]["model"]
     store = store_for(spark, data_dir, "train_compare_select")
@@ -258,15 +272,17 @@ def save_load_model(spark: SparkSession, data_dir: str, model_name: str = "linea
     return back.select("model_name", "version", "degree", "term_index", "term", "powers", "coef").orderBy("term_index")
 
 
-def load_or_train_model(spark: SparkSession, data_dir: str, model_name: str = "linear") -> DataFrame:
-    """The highest saved version of `model_name`, or a linear fit on the train split saved as version 1."""
+def load_or_train_model(spark: SparkSession, data_dir: str, model_name: str = "linear", save: bool = True) -> DataFrame:
+    """The highest saved version of `model_name`, or a linear fit on the train split, saved
+    as version 1 unless `save` is false."""
     store = store_for(spark, data_dir, "load_or_train_model")
     saved = store.latest(model_name).select("term_index", "term", "coef").orderBy("term_index").collect()
     if saved:
         return spark.createDataFrame([(r["term_index"], r["term"], r["coef"], "saved") for r in saved], "term_index int, term string, coef double, source string")
     run = run_models(spark, data_dir, (MODELS[0],), cross_validate=False)
     rows = _model_rows(run, "linear")
-    store.save(rows, model_name, 1)
+    if save:
+        store.save(rows, model_name, 1)
     return rows.select(F.col("term_index").cast("int"), "term", "coef", F.lit("trained").alias("source")).orderBy("term_index")
 
 

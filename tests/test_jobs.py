@@ -72,3 +72,16 @@ def test_deployed_model_jobs(spark, small_dir):
     assert info[("poly3", 1)].n_terms == 286
     clamp = deployed.clamp_prediction(spark, small_dir)
     assert clamp.where(F.col("prediction").isNull() & F.col("clamped").isNotNull()).count() == 0
+
+
+def test_job_parameters(spark, small_dir):
+    curve = modelling.response_curve(spark, small_dir, feature="s5", points=5).collect()
+    assert [r.point for r in curve if r.model == "linear"] == [0, 1, 2, 3, 4]
+    split = modelling.train_test_split(spark, small_dir, test_share=0.5, seed=7).toPandas()
+    assert (split.split == "test").sum() == -(-len(split) // 2)
+    unsaved = modelling.load_or_train_model(spark, small_dir, "never_saved", save=False).collect()
+    again = modelling.load_or_train_model(spark, small_dir, "never_saved", save=False).collect()
+    assert {r.source for r in unsaved} == {r.source for r in again} == {"trained"}
+    by_cv = modelling.train_compare_select(spark, small_dir, by="cv_mean").collect()
+    best = max(by_cv, key=lambda r: (r.cv_mean, -["linear", "poly2", "poly3"].index(r.model)))
+    assert best.selected and sum(r.selected for r in by_cv) == 1
