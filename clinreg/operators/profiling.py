@@ -132,11 +132,29 @@ def exact_quartiles(
     max_bracket: int = 100_000,
     bins: int = 256,
 ) -> DataFrame:
+    values, _ = exact_quantile_values(df, key, cols, probs, accuracy, max_bracket, bins)
+    schema = "column_name string, " + ", ".join(f"q_{i} double" for i in range(len(probs)))
+    return df.sparkSession.createDataFrame([(c, *qs) for c, qs in values.items()], schema)
+
+
+def exact_quantile_values(
+    df: DataFrame,
+    key: str,
+    cols: Sequence[str],
+    probs: Sequence[float] = (0.25, 0.5, 0.75),
+    accuracy: int = 10000,
+    max_bracket: int = 100_000,
+    bins: int = 256,
+    extra: Sequence = (),
+) -> tuple[dict[str, list[float]], object]:
     """Exact linearly interpolated quantiles per column: (column_name, q_0, q_1, ...).
 
     With present values sorted v_0..v_(n-1), h = p(n-1), k = floor(h):
     q(p) = v_k + (h - k)(v_(k+1) - v_k).
 
+    `exact_quantile_values` returns the same as a dict, with the first pass's row, which
+    also carries any `extra` aggregates.
+
     Distributed selection without sorting the table. Mergeable quantile sketches give a value
     bracket around each needed rank (k and k+1); a pass counts the values below and inside
     each bracket. Brackets holding more than `max_bracket` values are narrowed by counting
@@ -154,6 +172,7 @@ def exact_quartiles(
         *[F.min(clean[c]).alias(f"lo{i}") for i, c in enumerate(cols)],
         *[F.max(clean[c]).alias(f"hi{i}") for i, c in enumerate(cols)],
         *[F.percentile_approx(clean[c], points, accuracy).alias(f"a{i}") for i, c in enumerate(cols)],
+        *extra,
     ).collect()[0]
     n_of, targets = {}, {}
     for i, c in enumerate(cols):
@@ -200,9 +219,8 @@ def exact_quartiles(
         for t in to_collect:
             v = targets[t]
             values[(v["column"], v["rank"])] = bags[f"v{t}"][v["rank"] - v["below"]]
-    schema = "column_name string, " + ", ".join(f"q_{i} double" for i in range(len(probs)))
-    rows = [(c, *_interpolate(values, c, n_of[c], probs)) for c in cols if n_of.get(c, 0) > 0]
-    return spark.createDataFrame(rows, schema)
+    result = {c: _interpolate(values, c, n_of[c], probs) for c in cols if n_of.get(c, 0) > 0}
+    return result, first
 
 
 def approx_quartiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -> DataFrame:
@@ -220,7 +238,25 @@ def approx_quartiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10000)
 
 
 def describe_columns(df: DataFrame, key: str, cols: Sequence[str], approximate: bool = False) -> DataFrame:
-    """count, mean, sample std, min, quartiles (linear interpolation) and max per column."""
+    """count, mean, sample std, min, quartiles (linear interpolation) and max per column.
+
+    Exact quartiles share their first pass with the moments, so the table is read three
+    times: sketches with moments, bracket counts, bracket values.
+    """
+    if not approximate:
+        clean = {c: F.when(present(c), F.col(c).cast("double")) for c in cols}
+        extra = [F.avg(clean[c]).alias(f"mean{i}") for i, c in enumerate(cols)]
+        extra += [F.stddev_samp(clean[c]).alias(f"std{i}") for i, c in enumerate(cols)]
+        qs, first = exact_quantile_values(df, key, cols, extra=extra)
+        rows = []
+        for i, c in enumerate(cols):
+            n = int(first[f"n{i}"])
+            q = qs.get(c, [None, None, None])
+            rows.append((c, n, first[f"mean{i}"], first[f"std{i}"] if n >= 2 else None, first[f"lo{i}"], *q, first[f"hi{i}"]))
+        return df.sparkSession.createDataFrame(
+            rows,
+            "column_name string, count long, mean double, std double, min double, q1 double, median double, q3 double, max double",
+        )
     m = moments(df, cols)
     q = approx_quartiles(df, cols) if approximate else exact_quartiles(df, key, cols)
     return (
