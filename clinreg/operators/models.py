@@ -141,9 +141,6 @@ def fit_suite(
     factors = lsq.interval_factors(split, interval, features, label, max_degree)
     width = n_terms(len(features), max_degree) + 2
 
-    def rows_of(ids: Sequence[int]) -> int:
-        return sum(factors[i][0] for i in ids if i in factors)
-
     def stacked(ids: Sequence[int], base: np.ndarray | None = None) -> np.ndarray:
         parts = ([base] if base is not None and base.size else []) + [factors[i][1] for i in ids if i in factors]
         return lsq.stack(parts) if parts else np.zeros((0, width))
