@@ -84,7 +84,7 @@ def latest_model_terms(saved_models: DataFrame, model_name: str) -> tuple[int, l
     """(version, [(powers, coef), ...]) of the highest saved version of a model.
 
     Reads only that model's rows (the filter reaches the Parquet scan); the terms are bounded
-    by the model's size, which is checked.
+    by the model's size, which is checked. Copied term rows count once.
     """
     named = saved_models.where(F.col("model_name") == model_name)
     top = named.agg(F.max("version").alias("v")).collect()[0]["v"]
@@ -93,8 +93,9 @@ def latest_model_terms(saved_models: DataFrame, model_name: str) -> tuple[int, l
     rows = named.where(F.col("version") == top).select("term_index", "powers", "coef").limit(MAX_TERMS + 2).collect()
     if len(rows) > MAX_TERMS + 1:
         raise ValueError(f"model {model_name!r} has more than {MAX_TERMS} terms")
-    rows.sort(key=lambda r: r["term_index"])
-    return int(top), [(list(r["powers"]), float(r["coef"])) for r in rows]
+    # Rows equal in (model, version, term) are copies: keep each term once.
+    terms = {r["term_index"]: r for r in rows}
+    return int(top), [(list(terms[i]["powers"]), float(terms[i]["coef"])) for i in sorted(terms)]
 
 
 def model_prediction(terms: Sequence[tuple[Sequence[int], float]], features: Sequence[str]) -> Column:

@@ -15,14 +15,15 @@ KEY = presets.KEY
 
 
 def saved_model_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per (model, version): degree, time, training rows, term count, inputs, latest flag."""
+    """One row per (model, version): degree, time, training rows, term count (copied term
+    rows count once), inputs, latest flag."""
     m = read_table(spark, data_dir, "saved_models")
     used = [F.max(F.col("powers")[i]).alias(f"_u{i}") for i in range(len(FEATURES))]
     per = m.groupBy("model_name", "version").agg(
         F.first("degree").alias("degree"),
         F.first("saved_at").alias("saved_at"),
         F.first("n_train").alias("n_train"),
-        F.count(F.lit(1)).alias("n_terms"),
+        F.count_distinct("term_index").alias("n_terms"),
         *used,
     )
     feats = F.filter(
@@ -93,7 +94,7 @@ FROM p
 
 MODEL_VERSIONS_SQL = """
 SELECT model_name, version, any_value(degree) AS degree, any_value(saved_at) AS saved_at, any_value(n_train) AS n_train,
-       CAST(count(*) AS BIGINT) AS n_terms,
+       CAST(count(DISTINCT term_index) AS BIGINT) AS n_terms,
        list_filter([CASE WHEN max(powers[1]) > 0 THEN 'age' END, CASE WHEN max(powers[2]) > 0 THEN 'sex' END, CASE WHEN max(powers[3]) > 0 THEN 'bmi' END, CASE WHEN max(powers[4]) > 0 THEN 'bp' END, CASE WHEN max(powers[5]) > 0 THEN 's1' END, CASE WHEN max(powers[6]) > 0 THEN 's2' END, CASE WHEN max(powers[7]) > 0 THEN 's3' END, CASE WHEN max(powers[8]) > 0 THEN 's4' END, CASE WHEN max(powers[9]) > 0 THEN 's5' END, CASE WHEN max(powers[10]) > 0 THEN 's6' END], lambda x: x IS NOT NULL) AS features,
        'target' AS label,
        version = max(version) OVER (PARTITION BY model_name) AS latest

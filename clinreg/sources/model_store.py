@@ -59,7 +59,8 @@ class ModelStore:
         """Rows of the highest version of a model (empty if it was never saved)."""
         named = self.read().where(F.col("model_name") == model_name)
         top = named.agg(F.max("version").alias("_v"))
-        return named.join(F.broadcast(top), F.col("version") == F.col("_v")).drop("_v")
+        # Rows equal in (model, version, term) are copies: keep each term once.
+        return named.join(F.broadcast(top), F.col("version") == F.col("_v")).drop("_v").dropDuplicates(["term_index"])
 
     def save(self, coefficients: DataFrame, model_name: str, version: int) -> None:
         """Write (degree, n_train, term_index, term, powers, coef) rows as (model_name, version).

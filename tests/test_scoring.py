@@ -57,3 +57,13 @@ def test_service_rounds_before_banding(spark):
     s = S.service_scores(F.col("errors"), F.col("raw"), presets.RISK_CUTS, presets.RISK_LEVELS, presets.RISK_ADVICE)
     got = [tuple(r) for r in df.select(s["prediction"], s["level"], s["accepted"]).collect()]
     assert got == [(100.0, "Moderado", True), (400.0, "Muy Alto", True), (None, None, False)]
+
+
+def test_copied_model_rows_count_once(spark):
+    import datetime as dt
+
+    rows = [("m", 1, 1, dt.datetime(2025, 1, 1), 10, 0, "(intercept)", [0, 0], 1.0), ("m", 1, 1, dt.datetime(2025, 1, 1), 10, 1, "a", [1, 0], 2.0)]
+    schema = "model_name string, version int, degree int, saved_at timestamp, n_train long, term_index int, term string, powers array<int>, coef double"
+    models = spark.createDataFrame(rows + rows[1:], schema)
+    version, terms = S.latest_model_terms(models, "m")
+    assert version == 1 and terms == [([0, 0], 1.0), ([1, 0], 2.0)]
