@@ -38,22 +38,26 @@ def saved_model_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_with_saved(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
+    """Every study row scored by the highest saved version of a deployed model."""
     _, terms = S.latest_model_terms(read_table(spark, data_dir, "saved_models"), model_name)
     df = load_labelled_table(spark, data_dir)
     return df.select(F.col(KEY).alias("row_id"), S.model_prediction(terms, FEATURES).alias("prediction"))
 
 
 def predict_saved_model(spark: SparkSession, data_dir: str, model_name: str = "poly2") -> DataFrame:
+    """Predictions of a deployed model (poly2 by default) for every study row; NULL where a used feature is missing."""
     return predict_with_saved(spark, data_dir, model_name)
 
 
 def clamp_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed linear model's predictions limited to the label's known range, missing kept missing."""
     lo, hi = presets.LABEL_RANGE
     p = predict_with_saved(spark, data_dir, "linear")
     return p.select("row_id", "prediction", T.clamp("prediction", lo, hi).alias("clamped"))
 
 
 def risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed linear model's predictions with their progression level and advice text."""
     p = predict_with_saved(spark, data_dir, "linear")
     level, desc = S.banded(F.col("prediction"), presets.RISK_CUTS, presets.RISK_LEVELS, presets.RISK_ADVICE)
     return p.select("row_id", "prediction", level.alias("level"), desc.alias("description"))

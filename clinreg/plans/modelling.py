@@ -37,11 +37,13 @@ class Run:
 def split_study(
     spark: SparkSession, data_dir: str, test_share: float = presets.TEST_SHARE, seed: int = presets.SPLIT_SEED
 ) -> tuple[DataFrame, SplitPlan]:
+    """The complete study rows split into train and test, with positions and folds."""
     df = load_labelled_table(spark, data_dir)
     return split_rows(df, KEY, FEATURES, LABEL, test_share, seed, presets.N_FOLDS)
 
 
 def run_models(spark: SparkSession, data_dir: str, models=MODELS, cross_validate: bool = True, curves: bool = False) -> Run:
+    """Split the study table and fit the models (with optional cross-validation and curves) in one factor pass."""
     split, plan = split_study(spark, data_dir)
     suite = fit_suite(split, plan, FEATURES, LABEL, models, cross_validate, curves, presets.CURVE_STEPS, presets.RANK_CUTOFF)
     return Run(split, plan, suite)
@@ -65,11 +67,13 @@ def poly_features(spark: SparkSession, data_dir: str, degree: int = 2) -> DataFr
 
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares coefficients of the linear model on the train split, with its rank and row count."""
     run = run_models(spark, data_dir, (MODELS[0],), cross_validate=False)
     return run.suite.coefficients(spark).select("term_index", "term", "coef", "rank", "n_train")
 
 
 def fit_polynomial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum-norm least-squares coefficients of the degree-2 and degree-3 models on the train split."""
     run = run_models(spark, data_dir, MODELS[1:], cross_validate=False)
     return run.suite.coefficients(spark).select("model", "term_index", "term", "coef", "rank")
 
@@ -97,6 +101,7 @@ def _cv_table(spark: SparkSession, suite: Suite) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold cross-validated R-squared per model on the train split: fold scores, mean, population spread."""
     run = run_models(spark, data_dir)
     return _cv_table(spark, run.suite)
 
@@ -119,6 +124,7 @@ def _curve_table(spark: SparkSession, suite: Suite) -> DataFrame:
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and validation R-squared per model at ten training sizes, averaged over the folds."""
     run = run_models(spark, data_dir, cross_validate=False, curves=True)
     return _curve_table(spark, run.suite)
 
@@ -155,10 +161,12 @@ def _preds(run: Run) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """R-squared, MSE, RMSE and MAE per model on the train and test splits."""
     return E.regression_metrics(_preds(run_models(spark, data_dir, cross_validate=False)))
 
 
 def overfit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train minus test R-squared per model with the overfitting flag, label and grade."""
     return E.overfit_gap(E.regression_metrics(_preds(run_models(spark, data_dir, cross_validate=False))), ORDER)
 
 
@@ -167,10 +175,12 @@ def _compare(spark: SparkSession, run: Run) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One comparison row per model: split metrics, cross-validation mean and spread, and the gap."""
     return _compare(spark, run_models(spark, data_dir))
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model with the highest test R-squared and the one with the lowest test RMSE."""
     return E.best_model(_compare(spark, run_models(spark, data_dir)), ORDER)
 
 
@@ -179,31 +189,38 @@ def _residuals(run: Run) -> DataFrame:
 
 
 def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test residuals (actual minus predicted) of each model, beside the prediction."""
     res = _residuals(run_models(spark, data_dir, cross_validate=False))
     return res.orderBy("model_order", "pos").select("model", "row_id", "pos", "predicted", "residual")
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test actual/predicted pairs per model with the ends of the identity line."""
     return D.actual_vs_predicted(_residuals(run_models(spark, data_dir, cross_validate=False)))
 
 
 def residual_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's test residuals numbered in test order."""
     return D.residual_sequence(_residuals(run_models(spark, data_dir, cross_validate=False)))
 
 
 def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density histogram of each model's test residuals with the normal curve's mean and spread."""
     return D.residual_density(_residuals(run_models(spark, data_dir, cross_validate=False)))
 
 
 def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal probability plot points of each model's test residuals with the fitted line."""
     return D.qq_points(_residuals(run_models(spark, data_dir, cross_validate=False)))
 
 
 def shapiro_wilk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapiro-Wilk normality test of each model's test residuals."""
     return D.shapiro_wilk(_residuals(run_models(spark, data_dir, cross_validate=False)))
 
 
 def store_for(spark: SparkSession, data_dir: str, job: str, with_deployed: bool = True) -> ModelStore:
+    """The model store of one job over one source folder, optionally over the deployed models."""
     base = table_path(data_dir, "saved_models") if with_deployed else None
     return ModelStore(spark, job_dir(spark, data_dir, job) + "/models", base)
 

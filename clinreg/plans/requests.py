@@ -20,6 +20,7 @@ INPUT_TYPE = "struct<" + ",".join(f"{f}:double" for f in FEATURES) + ">"
 
 
 def parse_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request body decoded into the ten typed features with the reasons for every rejected value."""
     req = spread(read_table(spark, data_dir, "score_requests"))
     lo, hi = presets.NORMALISED_BOUNDS
     return S.parse_requests(req, "body", FEATURES, ["request_id", "received_at"], lo, hi)

@@ -25,46 +25,57 @@ def study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_labelled_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study table with a declared schema, NaN as NULL and described columns."""
     return study(spark, data_dir)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and feature count of the study table."""
     return P.table_shape(study(spark, data_dir), FEATURES)
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing cells (NULL or NaN) per column and in total."""
     return P.null_counts(study(spark, data_dir), (KEY, *COLUMNS))
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample std, min, exact quartiles and max per column."""
     return P.describe_columns(study(spark, data_dir), KEY, COLUMNS)
 
 
 def describe_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """describe_columns with sketch quartiles (1/10000 rank error) for very large tables."""
     return P.describe_columns(study(spark, data_dir), KEY, COLUMNS, approximate=True)
 
 
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-width histograms: 30 bins for the label, 25 per feature, empty bins kept."""
     return P.histograms(study(spark, data_dir), COLUMNS, BINS)
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, fences, whisker ends and flier counts per column."""
     return P.box_stats(study(spark, data_dir), KEY, COLUMNS)
 
 
 def box_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fences and flier counts from sketch quartiles."""
     return P.box_stats(study(spark, data_dir), KEY, COLUMNS, approximate=True)
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value strictly outside its column's interquartile fences."""
     return P.iqr_outliers(study(spark, data_dir), KEY, COLUMNS)
 
 
 def iqr_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interquartile outliers per column, zeros included."""
     return P.iqr_outlier_counts(P.iqr_outliers(study(spark, data_dir), KEY, COLUMNS), COLUMNS)
 
 
 def corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every ordered column pair on pairwise-complete rows."""
     return P.corr_matrix(study(spark, data_dir), COLUMNS)
 
 
@@ -73,31 +84,38 @@ def _label_corrs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by signed correlation with the label."""
     return P.target_correlations(_label_corrs(spark, data_dir))
 
 
 def top_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top three features by signed and top six by absolute correlation with the label."""
     return P.top_correlated(_label_corrs(spark, data_dir))
 
 
 def negative_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features moving against the label, most negative first."""
     return P.negative_correlations(_label_corrs(spark, data_dir))
 
 
 def trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Straight-line fit of the label on each of the six most correlated features."""
     return P.trend_lines(_label_corrs(spark, data_dir))
 
 
 def collinear_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.70) -> DataFrame:
+    """Feature pairs whose absolute correlation reaches the threshold."""
     df = study(spark, data_dir)
     return P.collinear_pairs(P.corr_matrix(df, FEATURES), FEATURES, threshold)
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features packed into one vector in the fixed order, beside the label."""
     return T.feature_vectors(study(spark, data_dir), KEY, FEATURES, presets.LABEL)
 
 
 def validate_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Presence and inclusive-bound violations of every normalised feature per study row."""
     lo, hi = presets.NORMALISED_BOUNDS
     return T.validate_ranges(study(spark, data_dir), KEY, FEATURES, lo, hi)
 

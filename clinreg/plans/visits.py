@@ -19,18 +19,22 @@ NUMERIC = tuple(f for f in FEATURES if f != "sex")
 
 
 def visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw visits table with its declared schema."""
     return read_table(spark, data_dir, "patient_visits")
 
 
 def domain_errors() -> Column:
+    """The list of raw-domain violations of a visit row, in feature order."""
     return T.raw_domain_errors(presets.RAW_DOMAINS, FEATURES, "sex", presets.SEX_ALLOWED)
 
 
 def sex_code(c: str = "sex") -> Column:
+    """The sex category encoded to the model's two values (NULL kept)."""
     return T.encode_binary(c, presets.SEX_POSITIVE, presets.SEX_ON, presets.SEX_OFF)
 
 
 def normalised(c: str) -> Column:
+    """A raw column on the model's normalised scale with the fixed preset, rounded."""
     mean, std = presets.SCALING[c]
     return T.normalize_column(c, mean, std, presets.SCALE_FACTOR, presets.NORMALISED_DIGITS)
 
@@ -41,14 +45,17 @@ def model_inputs() -> list[Column]:
 
 
 def validate_raw_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw-domain and category violations of every visit row."""
     return T.validate_raw_domain(visits(spark, data_dir), "visit_id", presets.RAW_DOMAINS, FEATURES, "sex", presets.SEX_ALLOWED)
 
 
 def encode_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed sex text of every visit row and its numeric encoding."""
     return visits(spark, data_dir).select("visit_id", F.col("sex").alias("sex_raw"), sex_code().alias("sex"))
 
 
 def normalize_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine numeric measurements of every visit row on the normalised scale."""
     return T.normalize_fixed(visits(spark, data_dir), "visit_id", presets.SCALING, presets.SCALE_FACTOR, presets.NORMALISED_DIGITS)
 
 
@@ -59,10 +66,12 @@ def valid_distinct_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, population std and 1/sqrt(n) factor of each numeric column over valid, distinct visits."""
     return T.fit_scaler(valid_distinct_visits(spark, data_dir), NUMERIC)
 
 
 def clinical_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Body-mass, blood-pressure and glucose bands of every visit row."""
     return visits(spark, data_dir).select(
         "visit_id",
         T.closed_bands("bmi", presets.BMI_BANDS).alias("bmi_band"),
@@ -72,6 +81,7 @@ def clinical_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid visit's ten inputs as raw text with unit beside the normalised value."""
     v = valid_distinct_visits(spark, data_dir)
     raw_text = {}
     for f in FEATURES:
@@ -84,11 +94,13 @@ def record_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw column: distinct visits, missing and out-of-domain counts, observed range."""
     v = T.distinct_by_key(visits(spark, data_dir), "visit_id")
     return T.quality_report(v, FEATURES, presets.RAW_DOMAINS, "sex", presets.SEX_ALLOWED)
 
 
 def join_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits left-joined to their follow-up outcomes by visit identity."""
     return L.join_labels(visits(spark, data_dir), read_table(spark, data_dir, "followups"))
 
 
