@@ -46,9 +46,15 @@ def parse_json_features(body: Column, features: Sequence[str], lo: float, hi: fl
     )
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "true"}
 
-    def test_value(raw: Column) -> Column:
+    def test_value(f: str, raw: Column) -> Column:
+        # The JSON reader renders a non-finite number token as the quoted text "Infinity" (a
+        # JSON string would arrive unquoted), both for the Infinity token and for a number too
+        # large for a double; only then, look at the token in the body to tell them apart.
         def verdict(t: Column) -> Column:
-            return F.struct(raw.isNull().alias("null"), t.rlike(NUMBER_PATTERN).alias("num"), t.try_cast("double").alias("v"))
+            infinite = t.isin('"Infinity"', '"-Infinity"')
+            number_token = body.rlike('"' + f + r'"\s*:\s*-?[0-9]')
+            num = t.rlike(NUMBER_PATTERN) | F.when(infinite, number_token).otherwise(F.lit(False))
+            return F.struct(raw.isNull().alias("null"), num.alias("num"), t.try_cast("double").alias("v"))
 
         return _bind(F.regexp_replace(raw, r"^\s+|\s+$", ""), verdict)
 
@@ -69,7 +75,7 @@ def parse_json_features(body: Column, features: Sequence[str], lo: float, hi: fl
 
     def tested(j: Column) -> Column:
         obj = body.isNotNull() & F.ltrim(body).startswith("{") & j.isNotNull() & j["_corrupt"].isNull()
-        return _bind(F.struct(obj.alias("obj"), *[test_value(j[f]).alias(f) for f in features]), assemble)
+        return _bind(F.struct(obj.alias("obj"), *[test_value(f, j[f]).alias(f) for f in features]), assemble)
 
     return _bind(F.from_json(body, schema, options), tested)
 

@@ -31,6 +31,9 @@ CASES = [
     (_with('"bmi": [0.1]'), None, ["bmi:not_a_number"]),
     (_with('"bmi": {"v": 0.1}'), None, ["bmi:not_a_number"]),
     (_with('"bmi": 0.20001'), None, ["bmi:out_of_range"]),
+    (_with('"bmi": 1e400'), None, ["bmi:out_of_range"]),
+    (_with('"bmi": -1E+999'), None, ["bmi:out_of_range"]),
+    (_with('"bmi": "Infinity"'), None, ["bmi:not_a_number"]),
     (_with('"bmi": -0.2'), -0.2, []),
     ("{}", None, [f"{f}:missing" for f in FEATS]),
 ]
