@@ -22,7 +22,7 @@ from clinreg.operators.transforms import band, describe_level
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def _bind(value: Column, body) -> Column:
+def bind_once(value: Column, body) -> Column:
     """Evaluate `value` once and pass it to `body` as a lambda variable.
 
     The optimizer may copy an expression into every place that references it (for instance
@@ -56,7 +56,7 @@ def parse_json_features(body: Column, features: Sequence[str], lo: float, hi: fl
             num = t.rlike(NUMBER_PATTERN) | F.when(infinite, number_token).otherwise(F.lit(False))
             return F.struct(raw.isNull().alias("null"), num.alias("num"), t.try_cast("double").alias("v"))
 
-        return _bind(F.regexp_replace(raw, r"^\s+|\s+$", ""), verdict)
+        return bind_once(F.regexp_replace(raw, r"^\s+|\s+$", ""), verdict)
 
     def assemble(z: Column) -> Column:
         obj = z["obj"]
@@ -75,9 +75,9 @@ def parse_json_features(body: Column, features: Sequence[str], lo: float, hi: fl
 
     def tested(j: Column) -> Column:
         obj = body.isNotNull() & F.ltrim(body).startswith("{") & j.isNotNull() & j["_corrupt"].isNull()
-        return _bind(F.struct(obj.alias("obj"), *[test_value(f, j[f]).alias(f) for f in features]), assemble)
+        return bind_once(F.struct(obj.alias("obj"), *[test_value(f, j[f]).alias(f) for f in features]), assemble)
 
-    return _bind(F.from_json(body, schema, options), tested)
+    return bind_once(F.from_json(body, schema, options), tested)
 
 
 def parse_requests(df: DataFrame, body_col: str, features: Sequence[str], keep: Sequence[str], lo: float = -0.2, hi: float = 0.2) -> DataFrame:
@@ -105,10 +105,12 @@ def latest_model_terms(saved_models: DataFrame, model_name: str) -> tuple[int, l
 
 
 def model_prediction(terms: Sequence[tuple[Sequence[int], float]], features: Sequence[str]) -> Column:
+    """A loaded model's prediction over the feature columns (literal coefficients, no UDF)."""
     return polynomial_column(terms, features)
 
 
 def banded(prediction: Column, cuts: Sequence[float], levels: Sequence[str], advice: Mapping[str, str]) -> tuple[Column, Column]:
+    """The progression level of a prediction and the advice text of that level."""
     level = band(prediction, cuts, levels)
     return level, describe_level(level, advice)
 
@@ -128,13 +130,13 @@ def service_scores(
     """
 
     def with_level(accepted: Column, pred: Column) -> Column:
-        return _bind(
+        return bind_once(
             band(pred, cuts, levels),
             lambda lv: F.struct(accepted.alias("accepted"), pred.alias("prediction"), lv.alias("level"), describe_level(lv, advice).alias("description")),
         )
 
     def rounded(z: Column) -> Column:
         accepted = F.size(z["e"]) == 0
-        return _bind(F.when(accepted, round_half_even(z["r"], digits)), lambda pred: with_level(accepted, pred))
+        return bind_once(F.when(accepted, round_half_even(z["r"], digits)), lambda pred: with_level(accepted, pred))
 
-    return _bind(F.struct(errors.alias("e"), raw_prediction.alias("r")), rounded)
+    return bind_once(F.struct(errors.alias("e"), raw_prediction.alias("r")), rounded)

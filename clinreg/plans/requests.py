@@ -42,7 +42,7 @@ def score_request_rows(requests: DataFrame, terms: Sequence[tuple[Sequence[int],
     def score(p):
         raw = polynomial_of(terms, [p[f] for f in FEATURES])
         scored = S.service_scores(p["errors"], raw, presets.RISK_CUTS, presets.RISK_LEVELS, presets.RISK_ADVICE)
-        return S._bind(
+        return S.bind_once(
             scored,
             lambda z: F.struct(
                 p["errors"].alias("errors"),
@@ -54,7 +54,7 @@ def score_request_rows(requests: DataFrame, terms: Sequence[tuple[Sequence[int],
             ),
         )
 
-    row = S._bind(S.parse_json_features(F.col("body"), FEATURES, lo, hi), score)
+    row = S.bind_once(S.parse_json_features(F.col("body"), FEATURES, lo, hi), score)
     return requests.select("request_id", "received_at", "client_id", row.alias("_s")).select(
         "request_id", "received_at", "client_id", "_s.accepted", "_s.errors", "_s.prediction", "_s.level", "_s.description", "_s.input"
     )
