@@ -1,7 +1,7 @@
 """A small bidirectional gated recurrent network with attention pooling, in NumPy.
 
-Inputs are windows of words. A word is the sum of its parts: an embedding of the hashed word
-and the mean embedding of its hashed character trigrams.
+Inputs are windows of words. A word has two parts: an embedding of the word itself, if the
+vocabulary has it, and the mean embedding of its hashed character trigrams.
 """
 
 from __future__ import annotations
@@ -9,17 +9,18 @@ from __future__ import annotations
 import numpy as np
 
 WIDTH, HIDDEN = 8, 8
+#: Rows of the word table: padding, words outside the vocabulary, then the vocabulary.
 WORD_SLOTS, CHAR_SLOTS = 1 << 13, 1 << 11
 
 
 def new_parameters(seed: int = 11) -> dict[str, np.ndarray]:
-    """Random starting values; row 0 of the word table stands for padding."""
+    """Random starting values."""
     rng = np.random.default_rng(seed)
 
     def draw(*shape: int, scale: float = 0.3) -> np.ndarray:
         return rng.normal(0, scale, shape).astype(np.float32)
 
-    p = {"words": draw(WORD_SLOTS + 1, WIDTH), "chars": draw(CHAR_SLOTS, WIDTH)}
+    p = {"words": draw(WORD_SLOTS, WIDTH), "chars": draw(CHAR_SLOTS, WIDTH)}
     for side in "fb":
         p |= {f"in_{side}": draw(2 * WIDTH, 3 * HIDDEN), f"rec_{side}": draw(HIDDEN, 3 * HIDDEN), f"bias_{side}": np.zeros(3 * HIDDEN, np.float32)}
     return p | {"attend": draw(2 * HIDDEN, HIDDEN), "focus": draw(HIDDEN), "out": draw(2 * HIDDEN), "shift": np.zeros(1, np.float32)}
@@ -110,26 +111,27 @@ def gradients(p: dict[str, np.ndarray], words: np.ndarray, chars: np.ndarray, y:
         d = d.reshape(-1, 3 * HIDDEN)
         g[f"in_{side}"], g[f"bias_{side}"] = flat.T @ d, d.sum(axis=0)
         d_x = d_x + d @ p[f"in_{side}"].T
-    g["words"] = np.stack([np.bincount(words.ravel(), d_x[:, k], WORD_SLOTS + 1) for k in range(WIDTH)], axis=1)
+    g["words"] = np.stack([np.bincount(words.ravel(), d_x[:, k], WORD_SLOTS) for k in range(WIDTH)], axis=1)
     at = real.reshape(len(flat), -1)
     row, slot, part = np.nonzero(at)[0], chars.reshape(len(flat), -1)[at], share.reshape(len(flat), -1)[at]
     g["chars"] = np.stack([np.bincount(slot, part * d_x[row, WIDTH + k], CHAR_SLOTS) for k in range(WIDTH)], axis=1)
     return g, out
 
 
-def train(words: np.ndarray, chars: np.ndarray, owner: np.ndarray, y: np.ndarray, epochs: int = 12, batch: int = 256, rate: float = 0.01) -> dict[str, np.ndarray]:
+def train(words: np.ndarray, chars: np.ndarray, owner: np.ndarray, y: np.ndarray, steps: int = 400, batch: int = 256, rate: float = 0.01) -> dict[str, np.ndarray]:
     """Fit on windows whose texts are labelled as a whole (Adam, with learning by instances).
 
-    At first each window has its text's label. From the third epoch on, a positive text only
-    teaches by its highest-scoring window, as the others may be harmless. `owner` numbers the
-    windows' texts from 0 and `y` has the label of each window.
+    In the first fifth of at least `steps` steps each window has its text's label. Later a
+    positive text only teaches by its highest-scoring window, as the others may be harmless.
+    Some words are hidden at random, and weights decay, so that rare words are not learned by
+    heart. `owner` numbers the windows' texts from 0 and `y` has the label of each window.
     """
     p, rng = new_parameters(), np.random.default_rng(5)
     first, second = {k: np.zeros_like(v) for k, v in p.items()}, {k: np.zeros_like(v) for k, v in p.items()}
     level, step = np.zeros(len(y), np.float32), 0
-    for epoch in range(epochs):
+    while step < steps:
         use = np.ones(len(y), bool)
-        if epoch >= 2:
+        if step >= steps // 5:
             order = np.lexsort((-level, owner))
             top = np.zeros(len(y), bool)
             top[order[np.r_[True, owner[order][1:] != owner[order][:-1]]]] = True
@@ -139,10 +141,11 @@ def train(words: np.ndarray, chars: np.ndarray, owner: np.ndarray, y: np.ndarray
         weight = np.where(y > 0, max(1.0, (len(chosen) - positive) / positive / 2), 1.0).astype(np.float32)
         for at in range(0, len(chosen), batch):
             i = chosen[at : at + batch]
-            g, out = gradients(p, words[i], chars[i], y[i], weight[i])
+            shown = np.where((words[i] > 1) & (rng.random(words[i].shape) < 0.1), 1, words[i])
+            g, out = gradients(p, shown, chars[i], y[i], weight[i])
             level[i], step = out, step + 1
             for k, d in g.items():
                 first[k] += 0.1 * (d - first[k])
                 second[k] += 0.01 * (d * d - second[k])
-                p[k] -= rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-6)
+                p[k] -= 1e-3 * p[k] + rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-6)
     return p

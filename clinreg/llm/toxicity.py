@@ -27,10 +27,10 @@ SAMPLE_WINDOWS = 12
 
 @dataclass
 class ToxicityModel:
-    """Network parameters, and the line that turns the highest logit into a score."""
+    """Hashes of the known words in order, network parameters, and the logit that scores 0.5."""
 
+    vocabulary: np.ndarray
     network: dict[str, np.ndarray]
-    slope: float
     middle: float
 
 
@@ -45,15 +45,20 @@ def letters(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def encoded(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word slots (from 1), first word of each text, first byte of each word, trigram slots per byte."""
-    hashes, first, begins = word_hashes(text, starts)
-    words = (hashes >> np.uint64(64 - 13)).astype(np.int32) + 1
+    """Word hashes, first word of each text, first byte of each word, trigram slots per byte."""
+    words, first, begins = word_hashes(text, starts)
     wide = text.astype(np.uint32)
     before, after = np.r_[np.uint32(32), wide[:-1]], np.r_[wide[1:], np.uint32(32)]
     slots = ((before * np.uint32(961) + wide * np.uint32(31) + after) * np.uint32(0x9E3779B1) >> np.uint32(32 - 11)).astype(np.int32)
     return words, begins, first, slots
 
 
+def known(vocabulary: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Rows of the word table: 1 for words outside the vocabulary, else from 2 on."""
+    at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
+    return np.where(vocabulary[at] == words, at + 2, 1)
+
+
 def window_starts(begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First word and text number of each window; texts without words have none."""
     lengths = np.diff(begins)
@@ -63,7 +68,7 @@ def window_starts(begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return begins[:-1][owner] + place * STRIDE, owner
 
 
-def highest_logits(p: dict[str, np.ndarray], data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def highest_logits(vocabulary: np.ndarray, p: dict[str, np.ndarray], data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Highest window logit of each text; -inf for texts without words."""
     top = np.full(len(starts) - 1, -np.inf)
     text = letters(data, starts)
@@ -73,7 +78,7 @@ def highest_logits(p: dict[str, np.ndarray], data: np.ndarray, starts: np.ndarra
     inside = ~SPACES[text]
     chars = p["chars"][slots] * inside[:, None]
     sizes = np.add.reduceat(inside, first, dtype=np.float32)
-    x = np.hstack([p["words"][words], np.add.reduceat(chars, first) / sizes[:, None]])
+    x = np.hstack([p["words"][known(vocabulary, words)], np.add.reduceat(chars, first) / sizes[:, None]])
     pad = np.concatenate([p["words"][0], np.zeros(gru.WIDTH, np.float32)])[None]
     x = np.concatenate([x, pad])
     drive_f, drive_b = x @ p["in_f"] + p["bias_f"], x @ p["in_b"] + p["bias_b"]
@@ -86,48 +91,59 @@ def highest_logits(p: dict[str, np.ndarray], data: np.ndarray, starts: np.ndarra
     return top
 
 
-def sample_windows(texts: pa.Array) -> list[list[int]]:
-    """Word and trigram slots of up to SAMPLE_WINDOWS windows of each text, evenly chosen."""
+def sample_windows(texts: pa.Array) -> pa.Array:
+    """Word hashes and trigram slots of up to SAMPLE_WINDOWS windows of each text, evenly chosen.
+
+    Hash 0 stands for padding and slot -1 for no trigram.
+    """
     data, starts = utf8(texts)
-    rows = []
+    all_words, all_chars = [], []
     for a, b in zip(starts[:-1], starts[1:]):
         text = letters(data, np.array([a, b]))
         words, begins, first, slots = encoded(text, np.array([0, b - a]))
         at, _ = window_starts(begins)
         at = at[np.unique(np.linspace(0, len(at) - 1, min(len(at), SAMPLE_WINDOWS)).astype(int))] if len(at) else at
-        ends, parts = np.append(first[1:], len(text)), []
-        for w in at:
-            block = np.full((WINDOW, 1 + TRIGRAMS), -1, np.int32)
-            block[:, 0] = 0
+        hashes, chars = np.zeros((len(at), WINDOW), np.uint64), np.full((len(at), WINDOW, TRIGRAMS), -1, np.int32)
+        for i, w in enumerate(at):
+            hashes[i, : len(words) - w] = words[w : w + WINDOW]
             for k in range(min(WINDOW, len(words) - w)):
-                own = slots[first[w + k] : ends[w + k]][~SPACES[text[first[w + k] : ends[w + k]]]][:TRIGRAMS]
-                block[k, 0], block[k, 1 : 1 + len(own)] = words[w + k], own
-            parts.append(block)
-        rows.append(np.array(parts, np.int32).tobytes())
-    return rows
+                own = slots[first[w + k] : first[w + k] + TRIGRAMS][: int(np.argmax(np.append(SPACES[text[first[w + k] : first[w + k] + TRIGRAMS]], True)))]
+                chars[i, k, : len(own)] = own
+        all_words.append(hashes.tobytes())
+        all_chars.append(chars.tobytes())
+    return pa.StructArray.from_arrays([pa.array(all_words, pa.binary()), pa.array(all_chars, pa.binary())], ["words", "chars"])
+
+
+def frequent(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """The words found in the most texts, three at least, as sorted hashes."""
+    pairs = np.unique(np.stack([words.ravel(), np.repeat(owner, words.shape[1]).astype(np.uint64)]), axis=1)
+    values, texts = np.unique(pairs[0][pairs[0] > 0], return_counts=True)
+    top = np.argsort(-texts, kind="stable")[: gru.WORD_SLOTS - 3]
+    return np.sort(np.append(values[top[texts[top] >= 3]], np.uint64(0)))
 
 
-def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", rows_per_class: int = 600) -> ToxicityModel | None:
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", rows_per_class: int = 1500) -> ToxicityModel | None:
     """Learn from about `rows_per_class` labelled texts of each class; None unless both exist.
 
     `labels` has at most one row per key. Null labels teach nothing.
     """
     chosen = per_class(labels, key, label, rows_per_class).select(F.col(key).alias("_key"), F.col(label).alias("_y"))
-    cut = F.arrow_udf(lambda t: pa.array(sample_windows(t), pa.binary()), "binary")
+    cut = F.arrow_udf(sample_windows, "struct<words:binary,chars:binary>")
     found = docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.col(key).alias("key"), "_y", cut(text).alias("x")).collect()
-    found = [(r[1], np.frombuffer(r.x, np.int32).reshape(-1, WINDOW, 1 + TRIGRAMS)) for r in sorted(found, key=lambda r: str(r.key)) if r.x]
-    labels_of = np.array([float(y > 0) for y, _ in found], np.float32)
-    if len(set(labels_of)) < 2:
+    found = sorted((r for r in found if r.x.words), key=lambda r: str(r.key))
+    y = np.array([float(r[1] > 0) for r in found], np.float32)
+    if len(set(y)) < 2:
         return None
-    owner = np.repeat(np.arange(len(found)), [len(w) for _, w in found])
-    blocks = np.concatenate([w for _, w in found])
-    words, chars = blocks[:, :, 0], blocks[:, :, 1:]
-    network = gru.train(words, chars, owner, labels_of[owner])
-    top = np.full(len(found), -np.inf)
-    for lo in range(0, len(words), 2048):
+    words = [np.frombuffer(r.x.words, np.uint64).reshape(-1, WINDOW) for r in found]
+    owner, words = np.repeat(np.arange(len(found)), list(map(len, words))), np.concatenate(words)
+    chars = np.concatenate([np.frombuffer(r.x.chars, np.int32).reshape(-1, WINDOW, TRIGRAMS) for r in found])
+    vocabulary = frequent(words, owner)
+    slots = np.where(words > 0, known(vocabulary, words), 0)
+    network, top = gru.train(slots, chars, owner, y[owner]), np.full(len(found), -np.inf)
+    for lo in range(0, len(slots), 2048):
         part = slice(lo, lo + 2048)
-        np.maximum.at(top, owner[part], gru.gradients(network, words[part], chars[part], labels_of[owner[part]], np.ones(len(words[part]), np.float32))[1])
-    return ToxicityModel(network, 1.0, best_cut(top, labels_of))
+        np.maximum.at(top, owner[part], gru.gradients(network, slots[part], chars[part], y[owner[part]], np.ones(len(slots[part]), np.float32))[1])
+    return ToxicityModel(vocabulary, network, best_cut(top, y))
 
 
 def best_cut(top: np.ndarray, y: np.ndarray) -> float:
@@ -151,7 +167,7 @@ def score(docs: DataFrame, model: ToxicityModel | None, text: str = "text", to:
 
     def rate(texts: pa.Array) -> pa.Array:
         data, starts = utf8(texts)
-        top = np.concatenate([np.zeros(0), *(highest_logits(model.network, data, starts[a : b + 1]) for a, b in chunks(starts))])
-        return pa.array(1 / (1 + np.exp(-np.clip(model.slope * (top - model.middle), -30, 30))), pa.float64())
+        top = np.concatenate([np.zeros(0), *(highest_logits(model.vocabulary, model.network, data, starts[a : b + 1]) for a, b in chunks(starts))])
+        return pa.array(1 / (1 + np.exp(-np.clip(top - model.middle, -30, 30))), pa.float64())
 
     return docs.withColumn(to, F.arrow_udf(rate, "double")(text))
