@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinreg.llm import language, quality, token_counts, toxicity
+from clinreg.llm import html_text, language, quality, token_counts, toxicity
 from clinreg.llm.sampling import bucket_of
 
 
@@ -48,3 +48,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read(spark, data_dir, "labels").where(bucket_of("doc_id", 5) != 0)
     scored = toxicity.score(docs, toxicity.fit(docs, labels))
     return scored.select("doc_id", (bucket_of("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length in code points."""
+    found = html_text.extract(read(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
