@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinreg.llm import html_text, language, quality, token_counts, toxicity
+from clinreg.llm import html_text, language, length_batches, quality, rules, source_mix, token_counts, toxicity
 from clinreg.llm.sampling import bucket_of
+from clinreg.session import ensure_checkpoint_dir
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -54,3 +55,23 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page and its length in code points."""
     found = html_text.extract(read(spark, data_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    ensure_checkpoint_dir(spark)
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    stats = rules.statistics(docs).select("doc_id", "_stats").checkpoint()
+    judged = rules.judge(stats, rules.fit(stats))
+    return judged.select("doc_id", *(f"_stats.{c}" for c in (*rules.BASE, "base_failed")), F.col("_kept").alias("kept"))
+
+
+def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The block, slot and place of every document in a mix of sources at target weights."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "source")
+    return source_mix.interleave(docs).select("doc_id", "source", *(F.col(f"_{c}").alias(c) for c in ("block", "slot", "place")))
+
+
+def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut, padded and packed into batches of similar length."""
+    return length_batches.pack(read(spark, data_dir, "documents").select("doc_id", "text"))
