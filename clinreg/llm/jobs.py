@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinreg.llm import html_text, language, length_batches, quality, rules, source_mix, token_counts, toxicity
+from clinreg.llm import embedding_links, html_text, language, length_batches, quality, rules, source_mix, token_counts, toxicity
 from clinreg.llm.sampling import bucket_of
 from clinreg.session import ensure_checkpoint_dir
 
@@ -75,3 +75,9 @@ def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document cut, padded and packed into batches of similar length."""
     return length_batches.pack(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups among all embeddings with the same label."""
+    ensure_checkpoint_dir(spark)
+    return embedding_links.near_duplicates(read(spark, data_dir, "embeddings"))
