@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinreg.llm import embedding_links, html_text, language, length_batches, quality, rules, source_mix, token_counts, toxicity
+from clinreg.llm import embedding_links, html_text, language, length_batches, quality, rules, shingle_join, source_mix, token_counts, toxicity
 from clinreg.llm.sampling import bucket_of
 from clinreg.session import ensure_checkpoint_dir
 
@@ -81,3 +81,9 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups among all embeddings with the same label."""
     ensure_checkpoint_dir(spark)
     return embedding_links.near_duplicates(read(spark, data_dir, "embeddings"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    ensure_checkpoint_dir(spark)
+    return shingle_join.similar_groups(read(spark, data_dir, "documents"), words=3, percent=90)
