@@ -37,6 +37,8 @@ AROUND = frozenset(
     "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Parts into which each host's pages are dealt, as one host may have most pages.
+SALTS = 64
 
 
 class Page:
@@ -139,5 +141,7 @@ def extract(pages: DataFrame, url: str = "url", html: str = "html", to: str = "t
     votes = pages.where(F.length(html) > 0).select(host.alias("_host"), F.arrow_udf(vote, "string")(html).alias("_path"))
     counted = votes.where("_host <> '' and _path <> ''").groupBy("_host", "_path").count()
     winners = counted.groupBy("_host").agg(F.min(F.struct(-F.col("count"), "_path"))["_path"].alias("_path"))
-    found = pages.withColumn("_host", host).join(winners, "_host", "left")
-    return found.withColumn(to, F.arrow_udf(main_text, "string")(html, "_path")).drop("_host", "_path")
+    salt = F.pmod(F.xxhash64(url, F.length(html)), F.lit(SALTS)).cast("int")
+    winners = winners.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    found = pages.withColumns({"_host": host, "_salt": salt}).join(winners, ["_host", "_salt"], "left")
+    return found.withColumn(to, F.arrow_udf(main_text, "string")(html, "_path")).drop("_host", "_salt", "_path")
