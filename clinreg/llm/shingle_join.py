@@ -219,7 +219,12 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     read = profiled(rows, words).checkpoint()
     sets = read.where(F.col("n").isNotNull()).select("id", "n", "digest")
-    often = read.where(F.col("gram").isNotNull()).groupBy("gram").agg(F.sum("seen").alias("seen")).orderBy(F.desc("seen"), "gram").limit(FREQUENT).toPandas()
+    often = read.where(F.col("gram").isNotNull()).groupBy("gram").agg(F.sum("seen").alias("seen")).withColumn("height", F.floor(4 * F.log2("seen")))
+    heights, room, lowest = sorted(often.groupBy("height").count().collect(), reverse=True), FREQUENT, 1 << 30
+    for height, count in heights:
+        room -= count
+        lowest = height if room >= 0 else lowest
+    often = often.where(F.col("height") >= lowest).select("gram", "seen").toPandas()
     frequent, seen = often["gram"].to_numpy(np.int64).view(np.uint64), often["seen"].to_numpy(np.int64)
     order = np.argsort(frequent)
 
