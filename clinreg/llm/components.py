@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Links per partition between rounds, so that small graphs don't leave many tiny files.
+PARTITION = 100_000
+
+
 def smallest_reachable(links: DataFrame, checked_every: int = 2) -> DataFrame:
     """(node, component) for every node of some links (a, b): the smallest node reachable.
 
@@ -17,13 +21,15 @@ def smallest_reachable(links: DataFrame, checked_every: int = 2) -> DataFrame:
     edges = links.where("a <> b").select(large.alias("a"), small.alias("b")).distinct().checkpoint()
     mark, before = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first(), None
     while mark != before:
+        parts = 1 + mark[0] // PARTITION
+        edges = edges.coalesce(parts)
         for _ in range(checked_every):
             both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
             least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-            hung = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+            hung = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct().coalesce(parts)
             lower = hung.groupBy("a").agg(F.min("b").alias("least"))
             edges = hung.join(lower, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")).union(lower).distinct()
-            edges = edges.checkpoint()
+            edges = edges.coalesce(parts).checkpoint()
         before, mark = mark, edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
