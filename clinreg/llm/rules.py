@@ -160,5 +160,5 @@ def judge(stats: DataFrame, shapes: DataFrame, column: str = "_stats", to: str =
     joined = stats.join(known, (F.col(f"{column}.lang") == F.col("_lang")) & (F.col(f"{column}.source") == F.col("_source")), "left")
     factor = {(i, j): F.col(f"_l{i}{j}") for i in AXES for j in range(i + 1)}
     far = distance([F.col(f"_m{i}") for i in AXES], factor, [F.col(f"{column}.{c}") for c in SPREAD]) / F.col("_scale")
-    kept = ~F.col(f"{column}.base_failed") & F.coalesce(far <= edge, F.lit(True))
+    kept = F.when(F.col(f"{column}.base_failed"), False).otherwise(F.coalesce(far <= edge, F.lit(True)))
     return joined.withColumn(to, kept).drop(*known.columns)
