@@ -37,16 +37,14 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for written tables (reports, model stores, quarantines, checkpoints).
 
     Uses the `clinreg.output.dir` setting when present, else a `clinreg` folder inside the
-    cluster's `spark.checkpoint.dir`, else inside the session's warehouse folder
-    (`spark.sql.warehouse.dir`, where Spark keeps managed tables). Whichever is used must
-    name storage every executor can reach.
+    cluster's `spark.checkpoint.dir`. Either must name storage that every executor can reach.
     """
     explicit = spark.conf.get(OUTPUT_CONF, None)
     if explicit:
         return explicit.rstrip("/")
     base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError(f"set {OUTPUT_CONF} or spark.checkpoint.dir to a folder that all executors share")
     return base.rstrip("/") + "/clinreg"
 
 
@@ -54,9 +52,10 @@ def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """Output folder of one job over one source folder.
 
     Jobs over different sources never share tables: the folder carries a short digest of
-    the source path.
+    the source path. A URI is taken as it is; only a plain path depends on the working folder.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    source = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{output_root(spark)}/{tag}/{job}"
 
 

@@ -25,3 +25,9 @@ def test_output_root_falls_back_to_checkpoint_folder(spark):
     finally:
         if previous is not None:
             spark.conf.set(OUTPUT_CONF, previous)
+
+
+def test_jobs_over_a_uri_keep_their_folder_when_the_working_folder_changes(spark, tmp_path, monkeypatch):
+    here = job_dir(spark, "s3a://bucket/data", "job")
+    monkeypatch.chdir(tmp_path)
+    assert job_dir(spark, "s3a://bucket/data", "job") == here
