@@ -105,22 +105,9 @@ def join_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_late_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert follow-ups into the label table one load batch (calendar year of recording) at a
-    time, then reload the last batch to show that a repeated load changes nothing.
-
-    Each step writes the label table and reads it back, so lineage never grows with the
-    number of batches.
-    """
-    out = job_dir(spark, data_dir, "merge_late_outcomes")
+    """Upsert the follow-ups into the label table that earlier runs have left, and return it."""
     usable = L.usable_followups(read_table(spark, data_dir, "followups"), visits(spark, data_dir))
-    usable = usable.withColumn("_batch", F.year("recorded_at"))
-    batches = [r["_batch"] for r in usable.select("_batch").distinct().orderBy("_batch").collect()]
-    table = None
-    for step, b in enumerate([*batches, *batches[-1:]]):
-        table = write_table(L.upsert_labels(table, usable.where(F.col("_batch") == b)), f"{out}/labels_v{step}")
-    if table is None:
-        return spark.createDataFrame([], "visit_id long, followup_id long, recorded_at timestamp, progression double")
-    return table
+    return L.load_labels(spark, job_dir(spark, data_dir, "merge_late_outcomes") + "/labels", usable)
 
 
 def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
