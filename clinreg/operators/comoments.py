@@ -93,12 +93,15 @@ class CoMoments:
     sxy: np.ndarray
     lo: np.ndarray
     hi: np.ndarray
-    const: np.ndarray
+
+    def constant(self, a: int, b: int) -> bool:
+        """Whether column a has one value on the rows where a and b are both present."""
+        return bool(self.lo[a, b] >= self.hi[a, b])
 
     def corr(self, a: int, b: int) -> float | None:
         """Pearson r over pairwise-complete rows; None below 2 rows or for a constant column."""
         n = self.n[a, b]
-        if n < 2 or self.const[a] or self.const[b]:
+        if n < 2 or self.constant(a, b) or self.constant(b, a):
             return None
         sa, sb = self.s[a, b], self.s[b, a]
         vxx = self.ss[a, b] - sa * sa / n
@@ -113,7 +116,7 @@ class CoMoments:
     def line(self, x: int, y: int) -> tuple[float | None, float | None]:
         """Least-squares slope and intercept of column y on column x (pairwise complete)."""
         n = self.n[x, y]
-        if n < 2:
+        if n < 2 or self.constant(x, y):
             return None, None
         sx, sy = self.s[x, y], self.s[y, x]
         vxx = self.ss[x, y] - sx * sx / n
@@ -127,15 +130,15 @@ class CoMoments:
 
 def comoments(df: DataFrame, cols: Sequence[str]) -> CoMoments:
     """Pairwise co-moments of `cols` (NaN counts as missing)."""
-    spark = df.sparkSession
     clean = df.select(*[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(c) for c in cols])
-    first = clean.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)], *[(F.min(c) == F.max(c)).alias(f"c{i}") for i, c in enumerate(cols)]).collect()[0]
+    first = clean.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).collect()[0]
     means = [float(first[f"m{i}"]) if first[f"m{i}"] is not None else 0.0 for i in range(len(cols))]
-    const = np.array([bool(first[f"c{i}"]) if first[f"c{i}"] is not None else True for i in range(len(cols))])
     parts = clean.mapInPandas(_partials(list(cols), means), _SCHEMA)
-    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if n_parts > _FAN_IN:
-        parts = parts.withColumn("k", (F.xxhash64(F.monotonically_increasing_id()) % F.lit(n_parts // _FAN_IN)).cast("int")).groupBy("k").applyInPandas(_merge, _SCHEMA)
+    # One partial result per scan partition: merge about _FAN_IN at a time, in as many levels as needed.
+    left = clean.rdd.getNumPartitions()
+    while left > _FAN_IN:
+        left = -(-left // _FAN_IN)
+        parts = parts.withColumn("k", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(left)).cast("int")).groupBy("k").applyInPandas(_merge, _SCHEMA)
     final = parts.withColumn("k", F.lit(0)).groupBy("k").applyInPandas(_merge, _SCHEMA).collect()
     p = len(cols)
 
@@ -144,4 +147,4 @@ def comoments(df: DataFrame, cols: Sequence[str]) -> CoMoments:
             return np.full((p, p), fill)
         return np.frombuffer(final[0][name], dtype="<f8").reshape(p, p).copy()
 
-    return CoMoments(tuple(cols), np.array(means), mat("n", 0.0), mat("s", 0.0), mat("ss", 0.0), mat("sxy", 0.0), mat("lo", np.inf), mat("hi", -np.inf), const)
+    return CoMoments(tuple(cols), np.array(means), mat("n", 0.0), mat("s", 0.0), mat("ss", 0.0), mat("sxy", 0.0), mat("lo", np.inf), mat("hi", -np.inf))

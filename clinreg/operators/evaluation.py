@@ -29,7 +29,9 @@ def prediction_table(split: DataFrame, suite: Suite, key: str, label: str) -> Da
     ).select("model", "model_order", "row_id", "split", "pos", "y", "prediction")
 
 
-def r2_expr(sse, sst, n):
+def r2_expr(sse, sst, n, squares):
+    """R^2; sums that only rounding leaves of the label's `squares` count as 0."""
+    sse, sst = (F.when(x > 1e-22 * squares, x).otherwise(0.0) for x in (sse, sst))
     return (
         F.when(n < 2, F.lit(None).cast("double"))
         .when(sst == 0, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
@@ -45,12 +47,13 @@ def regression_metrics(preds: DataFrame) -> DataFrame:
         F.sum(e * e).alias("sse"),
         F.avg(F.abs(e)).alias("mae"),
         F.var_pop("y").alias("vy"),
+        F.sum(F.col("y") * F.col("y")).alias("squares"),
     )
     return agg.select(
         "model",
         "split",
         F.col("n").cast("long"),
-        r2_expr(F.col("sse"), F.col("vy") * F.col("n"), F.col("n")).alias("r2"),
+        r2_expr(F.col("sse"), F.col("vy") * F.col("n"), F.col("n"), F.col("squares")).alias("r2"),
         (F.col("sse") / F.col("n")).alias("mse"),
         F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
         "mae",

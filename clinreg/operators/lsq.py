@@ -200,11 +200,16 @@ def solve(r: np.ndarray, k: int, n: int, cutoff: float = 1e-10) -> Fit:
     return Fit(intercept, b, rank, n)
 
 
+def _beyond_rounding(squares: float, r: np.ndarray) -> float:
+    """A sum of squares of the label's scale, or 0 where only rounding is left of it."""
+    return squares if squares > 1e-22 * float(np.sum(r[:, -1] ** 2)) else 0.0
+
+
 def sse(r: np.ndarray, fit: Fit) -> float:
     """Sum of squared errors of `fit` over the rows a factor describes."""
     if r.size == 0:
         return 0.0
-    return float(np.sum((r @ fit.vector(r.shape[1])) ** 2))
+    return _beyond_rounding(float(np.sum((r @ fit.vector(r.shape[1])) ** 2)), r)
 
 
 def sst(r: np.ndarray) -> float:
@@ -212,13 +217,13 @@ def sst(r: np.ndarray) -> float:
     if r.shape[0] < 2:
         return 0.0
     sub = _qr_r(r[:, [0, r.shape[1] - 1]])
-    return float(sub[1, 1] ** 2) if sub.shape[0] > 1 else 0.0
+    return _beyond_rounding(float(sub[1, 1] ** 2), r) if sub.shape[0] > 1 else 0.0
 
 
 def r2_score(sse_v: float, sst_v: float, n: int) -> float | None:
-    """1 - SSE/SST; with SST = 0 it is 1 for a perfect fit and else 0; undefined below 2 rows."""
-    if n < 2:
+    """1 - SSE/SST; with SST = 0 (as for one row) it is 1 for a perfect fit and else 0."""
+    if n < 1:
         return None
     if sst_v <= 0.0:
-        return 1.0 if sse_v <= 1e-18 else 0.0
+        return 1.0 if sse_v == 0.0 else 0.0
     return 1.0 - sse_v / sst_v
