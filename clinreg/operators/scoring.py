@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinreg.functions.columns import error_list, round_half_even
-from clinreg.functions.poly import MAX_TERMS, polynomial_column
+from clinreg.functions.poly import polynomial_column
 from clinreg.operators.transforms import band, describe_level
 
 # A decimal number with optional sign, fraction and exponent (the whole text).
@@ -41,10 +41,10 @@ def parse_json_features(body: Column, features: Sequence[str], lo: float, hi: fl
     per feature 'F:missing' (absent or null), 'F:not_a_number' (NaN/Infinity tokens,
     booleans, objects, arrays, other strings) and 'F:out_of_range'.
     """
-    schema = T.StructType(
-        [T.StructField(f, T.StringType()) for f in features] + [T.StructField("_corrupt", T.StringType())]
-    )
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "true"}
+    # Read as an array's only element, a body can't have anything after its object.
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in features]))
+    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+    trimmed = F.regexp_replace(body, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
 
     def test_value(f: str, raw: Column) -> Column:
         # The JSON reader renders a non-finite number token as the quoted text "Infinity" (a
@@ -73,11 +73,13 @@ def parse_json_features(body: Column, features: Sequence[str], lo: float, hi: fl
         errors = F.when(~obj, F.array(F.lit("body:not_an_object"))).otherwise(error_list(checks))
         return F.struct(*values, errors.alias("errors"))
 
-    def tested(j: Column) -> Column:
-        obj = body.isNotNull() & F.ltrim(body).startswith("{") & j.isNotNull() & j["_corrupt"].isNull()
+    def tested(found: Column) -> Column:
+        j = F.get(found, F.lit(0))
+        whole = trimmed.startswith("{") & trimmed.endswith("}") & (F.size(found) == 1) & j.isNotNull()
+        obj = F.coalesce(whole, F.lit(False))
         return bind_once(F.struct(obj.alias("obj"), *[test_value(f, j[f]).alias(f) for f in features]), assemble)
 
-    return bind_once(F.from_json(body, schema, options), tested)
+    return bind_once(F.from_json(F.concat(F.lit("["), body, F.lit("]")), schema, options), tested)
 
 
 def parse_requests(df: DataFrame, body_col: str, features: Sequence[str], keep: Sequence[str], lo: float = -0.2, hi: float = 0.2) -> DataFrame:
@@ -89,17 +91,14 @@ def parse_requests(df: DataFrame, body_col: str, features: Sequence[str], keep:
 def latest_model_terms(saved_models: DataFrame, model_name: str) -> tuple[int, list[tuple[list[int], float]]]:
     """(version, [(powers, coef), ...]) of the highest saved version of a model.
 
-    Reads only that model's rows (the filter reaches the Parquet scan); the terms are bounded
-    by the model's size, which is checked. Copied term rows count once.
+    Reads only that model's rows (the filter reaches the Parquet scan). Copied term rows count
+    once, so what is collected is bounded by the model's size.
     """
     named = saved_models.where(F.col("model_name") == model_name)
     top = named.agg(F.max("version").alias("v")).collect()[0]["v"]
     if top is None:
         raise LookupError(f"no saved model named {model_name!r}")
-    rows = named.where(F.col("version") == top).select("term_index", "powers", "coef").limit(MAX_TERMS + 2).collect()
-    if len(rows) > MAX_TERMS + 1:
-        raise ValueError(f"model {model_name!r} has more than {MAX_TERMS} terms")
-    # Rows equal in (model, version, term) are copies: keep each term once.
+    rows = named.where(F.col("version") == top).select("term_index", "powers", "coef").dropDuplicates(["term_index"]).collect()
     terms = {r["term_index"]: r for r in rows}
     return int(top), [(list(terms[i]["powers"]), float(terms[i]["coef"])) for i in sorted(terms)]
 

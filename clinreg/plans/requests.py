@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from clinreg.functions.poly import polynomial_of
 from clinreg.operators import scoring as S
 from clinreg.session import job_dir
 from clinreg.sources.reports import write_table
-from clinreg.sources.tables import read_table, spread
+from clinreg.sources.tables import read_table, table_path
 
 FEATURES = presets.FEATURES
 INPUT_TYPE = "struct<" + ",".join(f"{f}:double" for f in FEATURES) + ">"
@@ -21,7 +20,7 @@ INPUT_TYPE = "struct<" + ",".join(f"{f}:double" for f in FEATURES) + ">"
 
 def parse_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request body decoded into the ten typed features with the reasons for every rejected value."""
-    req = spread(read_table(spark, data_dir, "score_requests"))
+    req = read_table(spark, data_dir, "score_requests")
     lo, hi = presets.NORMALISED_BOUNDS
     return S.parse_requests(req, "body", FEATURES, ["request_id", "received_at"], lo, hi)
 
@@ -61,21 +60,18 @@ def score_request_rows(requests: DataFrame, terms: Sequence[tuple[Sequence[int],
 
 
 def score_requests_batch(spark: SparkSession, data_dir: str, model_name: str = "linear") -> DataFrame:
-    """Score every request with the deployed model (read once); write accepted scores and a
-    quarantine of rejected rows with their reasons; return all rows from the written tables."""
+    """Score every request with the deployed model (read once); write one table whose
+    partition accepted=false is the quarantine of rejected rows with their reasons; return it."""
     out = job_dir(spark, data_dir, "score_requests_batch")
     _, terms = S.latest_model_terms(read_table(spark, data_dir, "saved_models"), model_name)
-    scored = score_request_rows(spread(read_table(spark, data_dir, "score_requests")), terms).persist(StorageLevel.MEMORY_AND_DISK)
-    accepted = write_table(scored.where("accepted"), f"{out}/accepted")
-    rejected = write_table(scored.where(~F.col("accepted")), f"{out}/quarantine")
-    scored.unpersist()
-    cols = ["request_id", "received_at", "client_id", "accepted", "errors", "prediction", "level", "description", "input"]
-    return accepted.select(*cols).unionByName(rejected.select(*cols))
+    scored = score_request_rows(read_table(spark, data_dir, "score_requests"), terms)
+    scored.write.mode("overwrite").partitionBy("accepted").parquet(out)
+    return spark.read.schema(scored.schema).parquet(out).select(*scored.columns)
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     _, terms = S.latest_model_terms(read_table(spark, data_dir, "saved_models"), "linear")
-    return score_request_rows(spread(read_table(spark, data_dir, "score_requests")), terms)
+    return score_request_rows(read_table(spark, data_dir, "score_requests"), terms)
 
 
 def risk_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,14 +120,14 @@ def client_scoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests_stream(spark: SparkSession, data_dir: str, model_name: str = "linear") -> DataFrame:
-    """Score the request files as a stream until all available input is processed; return the
-    committed rows of the accepted and quarantine sinks. A rerun resumes from the checkpoints."""
-    from clinreg.streaming.score_stream import read_sinks, start_scoring
+    """Score the request files as a stream until all available input is processed; return all
+    committed rows. A rerun resumes from the checkpoint."""
+    from clinreg.streaming.score_stream import read_sink, start_scoring
 
     out = job_dir(spark, data_dir, "score_requests_stream")
     _, terms = S.latest_model_terms(read_table(spark, data_dir, "saved_models"), model_name)
-    queries = start_scoring(spark, data_dir, out, terms, score_request_rows, file_glob="score_requests*.parquet")
-    for q in queries:
-        q.awaitTermination()
+    # In braces the name is a pattern, so that the table may be one file or a folder of files.
+    source = table_path(data_dir, "{score_requests}")
+    start_scoring(spark, source, out, terms, score_request_rows).awaitTermination()
     schema = score_request_rows(read_table(spark, data_dir, "score_requests"), terms).schema
-    return read_sinks(spark, out, schema)
+    return read_sink(spark, out, schema)

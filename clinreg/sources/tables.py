@@ -90,19 +90,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's parallelism when the scan yields fewer
-    partitions (e.g. one large row group), before CPU-heavy per-row work.
-
-    Inputs that already have enough partitions, as any large table does, are left alone:
-    no shuffle is added for them.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def nan_to_null(col: str | Column) -> Column:
     """A double column with NaN turned into NULL (missing values are NULL everywhere)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -2,9 +2,9 @@
 
 The deployed model is read once when the job starts and compiled into a literal-coefficient
 expression, so a newer saved version takes effect only at the next start. Each row is scored
-on its own (no state). Accepted scores and rejected rows go to two Parquet file sinks, each
-with its own checkpoint: the file sink commits every micro-batch in its metadata log, so a
-stopped and restarted job resumes where it left off with no lost or repeated rows.
+on its own (no state), once. Accepted and rejected rows go to two partitions of one Parquet
+file sink, which commits every micro-batch in its metadata log, so a stopped and restarted
+job resumes where it left off with no lost or repeated rows.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from clinreg.sources.tables import SCORE_REQUESTS
 
@@ -26,37 +26,26 @@ def start_scoring(
     score_rows,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_glob: str | None = None,
-) -> list[StreamingQuery]:
-    """Start the accepted-scores and quarantine queries over the files in folder `source`
-    (optionally only those whose names match `file_glob`), taken in arrival order.
+) -> StreamingQuery:
+    """Start scoring the files at `source`, a folder or pattern, in arrival order.
 
     `score_rows(df, terms)` is the same row-wise scoring used in batch, so the stream and the
     batch job give the same rows.
     """
     reader = spark.readStream.schema(SCORE_REQUESTS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    scored = score_rows(reader.parquet(source), terms)
-    queries = []
-    for name, cond in (("accepted", F.col("accepted")), ("quarantine", ~F.col("accepted"))):
-        w = (
-            scored.where(cond)
-            .writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", f"{out_dir}/{name}")
-            .option("checkpointLocation", f"{out_dir}/checkpoints/{name}")
-        )
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-        queries.append(w.start())
-    return queries
-
-
-def read_sinks(spark: SparkSession, out_dir: str, schema) -> DataFrame:
-    """All committed rows of both sinks (read through the sinks' metadata logs)."""
-    parts = []
-    for name in ("accepted", "quarantine"):
-        parts.append(spark.read.schema(schema).parquet(f"{out_dir}/{name}"))
-    return parts[0].unionByName(parts[1])
+    writer = (
+        score_rows(reader.parquet(source), terms)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("accepted")
+        .option("path", f"{out_dir}/scored")
+        .option("checkpointLocation", f"{out_dir}/checkpoint")
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+
+def read_sink(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    """All committed rows, accepted and rejected (read through the sink's metadata log)."""
+    return spark.read.schema(schema).parquet(f"{out_dir}/scored").select(*schema.names)

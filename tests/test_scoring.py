@@ -35,6 +35,12 @@ CASES = [
     (_with('"bmi": -1E+999'), None, ["bmi:out_of_range"]),
     (_with('"bmi": "Infinity"'), None, ["bmi:not_a_number"]),
     (_with('"bmi": -0.2'), -0.2, []),
+    ("\n\t{" + FULL + "}\r\n", 0.02, []),
+    ("{" + FULL + "} xyz", None, ["body:not_an_object"]),
+    ("{" + FULL + "}{" + FULL + "}", None, ["body:not_an_object"]),
+    ("{" + FULL + "},{" + FULL + "}", None, ["body:not_an_object"]),
+    ("{" + FULL + "}}", None, ["body:not_an_object"]),
+    ("{" + FULL.replace('"', "'") + "}", None, ["body:not_an_object"]),
     ("{}", None, [f"{f}:missing" for f in FEATS]),
 ]
 
@@ -67,6 +73,6 @@ def test_copied_model_rows_count_once(spark):
 
     rows = [("m", 1, 1, dt.datetime(2025, 1, 1), 10, 0, "(intercept)", [0, 0], 1.0), ("m", 1, 1, dt.datetime(2025, 1, 1), 10, 1, "a", [1, 0], 2.0)]
     schema = "model_name string, version int, degree int, saved_at timestamp, n_train long, term_index int, term string, powers array<int>, coef double"
-    models = spark.createDataFrame(rows + rows[1:], schema)
+    models = spark.createDataFrame(rows * 2000, schema)
     version, terms = S.latest_model_terms(models, "m")
     assert version == 1 and terms == [([0, 0], 1.0), ([1, 0], 2.0)]

@@ -4,9 +4,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from clinreg.operators import scoring as S
-from clinreg.plans.requests import score_request_rows
+from clinreg.plans.requests import score_request_rows, score_requests_batch, score_requests_stream
 from clinreg.sources.tables import read_table
-from clinreg.streaming.score_stream import read_sinks, start_scoring
+from clinreg.streaming.score_stream import read_sink, start_scoring
 
 
 def _key(r):
@@ -22,13 +22,25 @@ def test_stream_equals_batch_across_a_restart(spark, small_dir):
     # The first two files arrive, the job runs and stops; the third arrives and the job restarts.
     for k in range(2):
         parts[k].coalesce(1).write.parquet(os.path.join(src, f"part{k}"))
-    for q in start_scoring(spark, src + "/*", out, terms, score_request_rows, max_files_per_trigger=1):
-        q.awaitTermination()
-    first = read_sinks(spark, out, score_request_rows(requests, terms).schema).count()
+    start_scoring(spark, src + "/*", out, terms, score_request_rows, max_files_per_trigger=1).awaitTermination()
+    first = read_sink(spark, out, score_request_rows(requests, terms).schema).count()
     parts[2].coalesce(1).write.parquet(os.path.join(src, "part2"))
-    for q in start_scoring(spark, src + "/*", out, terms, score_request_rows, max_files_per_trigger=1):
-        q.awaitTermination()
-    streamed = read_sinks(spark, out, score_request_rows(requests, terms).schema).collect()
+    start_scoring(spark, src + "/*", out, terms, score_request_rows, max_files_per_trigger=1).awaitTermination()
+    streamed = read_sink(spark, out, score_request_rows(requests, terms).schema).collect()
     batch = score_request_rows(requests, terms).collect()
     assert first < len(batch)
     assert sorted(map(_key, streamed)) == sorted(map(_key, batch))
+
+
+def test_stream_job_reads_a_file_and_a_folder_of_files(spark, small_dir):
+    for files in (1, 3):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        read_table(spark, small_dir, "saved_models").write.parquet(f"{folder}/saved_models.parquet")
+        requests = read_table(spark, small_dir, "score_requests")
+        if files == 1:
+            requests.toPandas().to_parquet(f"{folder}/score_requests.parquet", coerce_timestamps="us")
+        else:
+            requests.repartition(files).write.parquet(f"{folder}/score_requests.parquet")
+        expected = sorted(map(_key, score_requests_batch(spark, folder).collect()))
+        for _ in range(2):  # the second run resumes and finds nothing new
+            assert sorted(map(_key, score_requests_stream(spark, folder).collect())) == expected
