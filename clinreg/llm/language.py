@@ -70,7 +70,7 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "l
     The sample's n-gram profiles are built on executors; the driver solves one
     regularised least-squares problem over the sample for all bits.
     """
-    labelled = docs.where(F.col(text).isNotNull())
+    labelled = docs.select(key, text, lang).where(F.col(text).isNotNull())
     chosen = per_class(labelled, key, lang, rows_per_language).select(F.col(key).alias("_key"))
     as_bytes = F.arrow_udf(lambda t: pa.array([row.tobytes() for row in profiles(t)], pa.binary()), "binary")
     sample = labelled.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.col(lang).alias("lang"), as_bytes(text).alias("x"))

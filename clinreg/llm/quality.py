@@ -77,7 +77,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     """
     chosen = per_class(labels, key, label, rows_per_class).select(F.col(key).alias("_key"), F.col(label).alias("_y"))
     slots = F.arrow_udf(lambda t: pa.array(indicators(t), pa.list_(pa.int32())), "array<int>")
-    found = docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select("_y", slots(text).alias("x")).collect()
+    found = docs.select(key, text).join(F.broadcast(chosen), F.col(key) == F.col("_key")).select("_y", slots(text).alias("x")).collect()
     y = np.where(np.array([r[0] for r in found]) > 0, 1.0, -1.0)
     if len(set(y)) < 2:
         return None

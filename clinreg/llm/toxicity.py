@@ -129,7 +129,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     """
     chosen = per_class(labels, key, label, rows_per_class).select(F.col(key).alias("_key"), F.col(label).alias("_y"))
     cut = F.arrow_udf(sample_windows, "struct<words:binary,chars:binary>")
-    found = docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.col(key).alias("key"), "_y", cut(text).alias("x")).collect()
+    found = docs.select(key, text).join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.col(key).alias("key"), "_y", cut(text).alias("x")).collect()
     found = sorted((r for r in found if r.x.words), key=lambda r: str(r.key))
     y = np.array([float(r[1] > 0) for r in found], np.float32)
     if len(set(y)) < 2:
