@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinreg.functions.columns import error_list, first_match, present, round_half_even
@@ -188,8 +188,13 @@ def quality_report(
     domains: Mapping[str, tuple[float, float]],
     category_col: str,
     allowed: Sequence[str],
+    by: str | None = None,
 ) -> DataFrame:
-    """Per column: rows, missing, out-of-domain count and observed range, in one aggregation."""
+    """Per column: rows, missing, out-of-domain count and observed range, in one aggregation.
+
+    With `by`, per value of that column, and with each value's share of all missing and
+    out-of-domain entries as error_share (null if there are none).
+    """
     aggs = [F.count(F.lit(1)).alias("rows")]
     for f in order:
         if f == category_col:
@@ -209,7 +214,7 @@ def quality_report(
                 F.min(x).alias(f"{f}__min"),
                 F.max(x).alias(f"{f}__max"),
             ]
-    wide = distinct_rows.agg(*aggs)
+    wide = distinct_rows.groupBy(*([by] if by else [])).agg(*aggs)
     structs = [
         F.struct(
             F.lit(f).alias("column_name"),
@@ -221,4 +226,10 @@ def quality_report(
         )
         for f in order
     ]
-    return wide.select(F.inline(F.array(*structs)))
+    if by is None:
+        return wide.select(F.inline(F.array(*structs)))
+    errors = sum(F.col(f"{f}__missing") + F.col(f"{f}__ood") for f in order)
+    # One row per value of `by`, so the unpartitioned window for the total is small.
+    total = F.sum("errors").over(Window.partitionBy())
+    shared = wide.withColumn("errors", errors).withColumn("error_share", F.when(total > 0, F.col("errors") / total))
+    return shared.select(by, "error_share", F.inline(F.array(*structs))).select(by, "column_name", "rows", "missing", "out_of_domain", "min_value", "max_value", "error_share")

@@ -191,7 +191,7 @@ def _residuals(run: Run) -> DataFrame:
 def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test residuals (actual minus predicted) of each model, beside the prediction."""
     res = _residuals(run_models(spark, data_dir, cross_validate=False))
-    return res.orderBy("model_order", "pos").select("model", "row_id", "pos", "predicted", "residual")
+    return res.select("model", "row_id", "pos", "predicted", "residual")
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +204,11 @@ def residual_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.residual_sequence(_residuals(run_models(spark, data_dir, cross_validate=False)))
 
 
+def residual_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's test residuals follow a pattern along the test order."""
+    return D.residual_autocorrelation(_residuals(run_models(spark, data_dir, cross_validate=False)))
+
+
 def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density histogram of each model's test residuals with the normal curve's mean and spread."""
     return D.residual_density(_residuals(run_models(spark, data_dir, cross_validate=False)))

@@ -70,6 +70,15 @@ def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.fit_scaler(valid_distinct_visits(spark, data_dir), NUMERIC)
 
 
+def scaler_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scaler fitted on valid visits beside the preset, to see when the preset is stale."""
+    column = F.col("column_name")
+    mean, std = (F.create_map(*(F.lit(x) for c in NUMERIC for x in (c, presets.SCALING[c][k])))[column] for k in (0, 1))
+    beside = fit_scaler(spark, data_dir).withColumns({"preset_mean": mean, "preset_std": std, "preset_factor": F.lit(presets.SCALE_FACTOR)})
+    shift = (F.col("mean") - F.col("preset_mean")) / F.col("preset_std")
+    return beside.withColumns({"mean_shift": shift, "std_ratio": F.col("std") / F.col("preset_std")})
+
+
 def clinical_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Body-mass, blood-pressure and glucose bands of every visit row."""
     return visits(spark, data_dir).select(
@@ -99,6 +108,12 @@ def visit_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.quality_report(v, FEATURES, presets.RAW_DOMAINS, "sex", presets.SEX_ALLOWED)
 
 
+def site_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visit quality report per clinic site, with each site's share of all entry errors."""
+    v = T.distinct_by_key(visits(spark, data_dir), "visit_id")
+    return T.quality_report(v, FEATURES, presets.RAW_DOMAINS, "sex", presets.SEX_ALLOWED, by="site_code")
+
+
 def join_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits left-joined to their follow-up outcomes by visit identity."""
     return L.join_labels(visits(spark, data_dir), read_table(spark, data_dir, "followups"))
