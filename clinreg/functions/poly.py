@@ -14,8 +14,6 @@ from math import comb
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_TERMS = 2000
-
 
 def term_powers(n_features: int, degree: int) -> list[tuple[int, ...]]:
     """Exponent vectors of all monomials of degree 1..`degree`, in term order."""
@@ -69,8 +67,6 @@ def polynomial_sql(terms: Sequence[tuple[Sequence[int], float]], names: Sequence
     Each term costs one multiplication, coefficients are double literals, and the tree
     depth is the degree, which keeps even 286-term models small for codegen.
     """
-    if len(terms) > MAX_TERMS + 1:
-        raise ValueError(f"model has {len(terms)} terms; at most {MAX_TERMS} are supported")
     return _horner([(tuple(int(x) for x in p), float(c)) for p, c in terms], names)
 
 
@@ -93,8 +89,6 @@ def _horner_columns(terms: list[tuple[tuple[int, ...], float]], xs: Sequence[Col
 
 def polynomial_of(terms: Sequence[tuple[Sequence[int], float]], xs: Sequence[Column]) -> Column:
     """The same nested polynomial over arbitrary feature expressions (e.g. struct fields)."""
-    if len(terms) > MAX_TERMS + 1:
-        raise ValueError(f"model has {len(terms)} terms; at most {MAX_TERMS} are supported")
     return _horner_columns([(tuple(int(x) for x in p), float(c)) for p, c in terms], xs)
 
 

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinreg.functions.poly import MAX_TERMS, term_powers
+from clinreg.functions.poly import term_powers
 
 # The per-partition functions below run in Python workers; ship them by value so that
 # executors need not have this package installed.
@@ -127,15 +127,16 @@ def _merge_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def interval_factors(
-    rows: DataFrame, interval: Column, features: Sequence[str], label: str, degree: int
+    rows: DataFrame, interval: Column, features: Sequence[str], label: str, degree: int, max_terms: int = 5000
 ) -> dict[int, tuple[int, np.ndarray]]:
     """One R factor of [1, terms up to `degree`, label] per interval id: {id: (rows, R)}.
 
-    Rows must be complete (no NULL or NaN in features or label).
+    Rows must be complete (no NULL or NaN in features or label). A factor has max_terms^2
+    numbers at most; raise the bound where executors and the driver have the memory.
     """
     powers = term_powers(len(features), degree)
-    if len(powers) > MAX_TERMS:
-        raise ValueError(f"{len(powers)} terms exceed the supported {MAX_TERMS}")
+    if len(powers) > max_terms:
+        raise ValueError(f"{len(powers)} terms exceed max_terms={max_terms}")
     src = rows.select(interval.cast("int").alias("interval"), *[F.col(c).cast("double") for c in features], F.col(label).cast("double"))
     parts = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     factors = src.mapInPandas(_factor_partition(features, label, powers), FACTOR_SCHEMA)

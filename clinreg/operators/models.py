@@ -131,6 +131,7 @@ def fit_suite(
     curves: bool = False,
     steps: int = 10,
     cutoff: float = 1e-10,
+    max_terms: int = 5000,
 ) -> Suite:
     """Fit every model on the train split; optionally cross-validate and trace learning curves."""
     if plan.m < 1:
@@ -138,7 +139,7 @@ def fit_suite(
     brk = breakpoints(plan, curves, steps)
     max_degree = max(m.degree for m in models)
     interval = F.when(F.col("split") == "test", F.lit(TEST_INTERVAL)).otherwise(brk.interval_expr(F.col("pos")))
-    factors = lsq.interval_factors(split, interval, features, label, max_degree)
+    factors = lsq.interval_factors(split, interval, features, label, max_degree, max_terms)
     width = n_terms(len(features), max_degree) + 2
 
     def stacked(ids: Sequence[int], base: np.ndarray | None = None) -> np.ndarray:

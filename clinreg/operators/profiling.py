@@ -414,8 +414,8 @@ def histograms(df: DataFrame, cols: Sequence[str], bins: dict[str, int] | int) -
     )
 
 
-def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson r for every ordered pair on pairwise-complete rows.
+def corr_matrix(df: DataFrame, cols: Sequence[str], lower_only: bool = False) -> DataFrame:
+    """Pearson r for every ordered pair on pairwise-complete rows, or each unordered pair once.
 
     NULL (never an error) with fewer than two complete rows or a constant column; the
     diagonal is exactly 1 and r(a, b) = r(b, a). Co-moments come from one pass.
@@ -424,7 +424,8 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            rows.append((a, b, cm.corr(min(i, j), max(i, j))))
+            if not lower_only or i > j:
+                rows.append((a, b, cm.corr(min(i, j), max(i, j))))
     return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
 
 
