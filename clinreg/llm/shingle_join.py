@@ -211,7 +211,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     document is the set of its runs of `words` words; a shorter one is one run, and one
     without words or with null text is empty. Two documents are linked if their sets' common
     part is at least `percent` hundredths of their union; empty ones have no links.
-    `component_id` is the smallest key reachable by links. Keys are whole numbers, not null.
+    `component_id` is the smallest key reachable by links. Keys are whole numbers, not null;
+    rows that repeat a key are documents of their own, so links of one are links of its text.
 
     Documents with equal sets are compared as one. Candidates that many others resemble are
     compared in blocks, so no task holds a whole group.
@@ -240,8 +241,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, counts, cuts = [], [], [[] for _ in range(FRAGMENTS)]
-            for grams in gram_sets(batch.column("text"), words):
+            own, counts, cuts = [], [], [[] for _ in range(FRAGMENTS)]
+            for grams, name in zip(gram_sets(batch.column("text"), words), batch.column("digest").to_pylist()):
+                own.append(len(grams) > 0 and digest(grams) == name)
                 counts.append(len(grams))
                 ends = np.searchsorted(grams, np.array([k * (2**64 // FRAGMENTS) for k in range(1, FRAGMENTS)], np.uint64))
                 for k, part in enumerate(np.split(grams, ends)):
@@ -249,7 +251,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
             same = [batch.column(c) for c in ("cluster", "digest", "blocks", "block")]
             for k in range(FRAGMENTS):
                 fragment = pa.array(np.full(len(batch), k, np.int32))
-                yield pa.RecordBatch.from_arrays([*same, pa.array(counts, pa.int64()), fragment, pa.array(cuts[k], pa.binary())], ["cluster", "digest", "blocks", "block", "n", "fragment", "grams"])
+                part = pa.RecordBatch.from_arrays([*same, pa.array(counts, pa.int64()), fragment, pa.array(cuts[k], pa.binary())], ["cluster", "digest", "blocks", "block", "n", "fragment", "grams"])
+                yield part.filter(pa.array(own, pa.bool_()))
 
     cut = rows.join(members, "id").mapInArrow(parts, "cluster long, digest long, blocks long, block long, n long, fragment int, grams binary")
     meeting = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))

@@ -46,6 +46,13 @@ def test_document_groups_equal_brute_force(spark, words, percent):
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_rows_with_the_same_id_are_linked_by_their_own_texts(spark):
+    long = [f"w{i}" for i in range(80)]
+    texts = [(1, " ".join(long)), (1, "something else entirely here"), (1, " ".join(long)), (5, " ".join(long[:-1] + ["end"])), (7, "something else entirely there")]
+    found = shingle_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string"), words=3, percent=90).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (1, 1), (5, 1), (7, 7)]
+
+
 def test_no_documents_have_no_groups(spark):
     assert shingle_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -91,6 +91,29 @@ def test_batches_hold_every_byte_within_the_budget(spark):
     assert length_batches.pack(docs.where("false")).count() == 0
 
 
+def test_batches_follow_a_given_order(spark):
+    docs = spark.createDataFrame([(i, "x" * 10, i % 3, -i) for i in range(90)], "doc_id long, text string, part int, at int")
+    rows = length_batches.pack(docs, budget=320, order=(F.col("part"), F.col("at"))).collect()
+    placed = sorted(rows, key=lambda r: (int(r.batch.split("-")[1]), r.place))
+    assert [r.doc_id for r in placed] == sorted(range(90), key=lambda i: (i % 3, -i))
+
+
+def test_batches_of_the_pipeline_are_mixed(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "x" * 100, "a" if i < 400 else "b") for i in range(800)], "doc_id long, text string, source string")
+    corpus_pipeline.mixed_sources(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
+    rows = corpus_pipeline.in_batches(spark, spark.read.parquet(str(tmp_path / "mixed")), "").collect()
+    shares = Counter((r.batch, r.doc_id < 400) for r in rows)
+    assert len(rows) == 800 and all(abs(shares[b, True] - shares[b, False]) <= 1 for b in {r.batch for r in rows})
+
+
+def test_one_of_repeated_documents_stays(spark):
+    words = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, words, "a"), (1, words, "a"), (2, words, "b"), (3, "other", "a"), (3, "text", "a"), (None, words, "a"), (4, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.without_copies(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, words), (3, "other"), (3, "text"), (None, words), (4, None)])
+
+
 def test_bucket_bounds_waste_least():
     counts = {10: 5, 20: 1, 30: 7, 100: 2}
     waste = lambda bounds: sum(n * (min(b for b in bounds if b >= k) - k) for k, n in counts.items())
