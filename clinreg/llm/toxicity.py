@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,7 +104,7 @@ def sample_windows(texts: pa.Array) -> pa.Array:
         words, begins, first, slots = encoded(text, np.array([0, b - a]))
         at, _ = window_starts(begins)
         at = at[np.unique(np.linspace(0, len(at) - 1, min(len(at), SAMPLE_WINDOWS)).astype(int))] if len(at) else at
-        hashes, chars = np.zeros((len(at), WINDOW), np.uint64), np.full((len(at), WINDOW, TRIGRAMS), -1, np.int32)
+        hashes, chars = np.zeros((len(at), WINDOW), np.uint64), np.full((len(at), WINDOW, TRIGRAMS), -1, np.int16)
         for i, w in enumerate(at):
             hashes[i, : len(words) - w] = words[w : w + WINDOW]
             for k in range(min(WINDOW, len(words) - w)):
@@ -115,9 +116,12 @@ def sample_windows(texts: pa.Array) -> pa.Array:
 
 
 def frequent(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """The words found in the most texts, three at least, as sorted hashes."""
-    pairs = np.unique(np.stack([words.ravel(), np.repeat(owner, words.shape[1]).astype(np.uint64)]), axis=1)
-    values, texts = np.unique(pairs[0][pairs[0] > 0], return_counts=True)
+    """The words found in the most texts, three at least, as sorted hashes.
+
+    `owner` numbers the windows' texts in order.
+    """
+    own = np.concatenate([np.unique(part) for part in np.split(words, np.flatnonzero(np.diff(owner)) + 1)])
+    values, texts = np.unique(own[own > 0], return_counts=True)
     top = np.argsort(-texts, kind="stable")[: gru.WORD_SLOTS - 3]
     return np.sort(np.append(values[top[texts[top] >= 3]], np.uint64(0)))
 
@@ -129,19 +133,21 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     """
     chosen = per_class(labels, key, label, rows_per_class).select(F.col(key).alias("_key"), F.col(label).alias("_y"))
     cut = F.arrow_udf(sample_windows, "struct<words:binary,chars:binary>")
-    found = docs.select(key, text).join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.col(key).alias("key"), "_y", cut(text).alias("x")).collect()
-    found = sorted((r for r in found if r.x.words), key=lambda r: str(r.key))
-    y = np.array([float(r[1] > 0) for r in found], np.float32)
+    found = docs.select(key, text).join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.col(key).cast("string").alias("key"), "_y", cut(text).alias("x"))
+    found = found.toArrow().flatten().sort_by("key")
+    found = found.filter(pc.greater(pc.binary_length(found["x.words"]), 0))
+    y = (found["_y"].to_numpy() > 0).astype(np.float32)
     if len(set(y)) < 2:
         return None
-    words = [np.frombuffer(r.x.words, np.uint64).reshape(-1, WINDOW) for r in found]
-    owner, words = np.repeat(np.arange(len(found)), list(map(len, words))), np.concatenate(words)
-    chars = np.concatenate([np.frombuffer(r.x.chars, np.int32).reshape(-1, WINDOW, TRIGRAMS) for r in found])
+    words = [np.frombuffer(w.as_buffer(), np.uint64).reshape(-1, WINDOW) for w in found["x.words"]]
+    owner, words = np.repeat(np.arange(len(y)), list(map(len, words))), np.concatenate(words)
+    chars = np.concatenate([np.frombuffer(c.as_buffer(), np.int16).reshape(-1, WINDOW, TRIGRAMS) for c in found["x.chars"]])
+    del found
     vocabulary = frequent(words, owner)
     slots = np.where(words > 0, known(vocabulary, words), 0)
-    network, top = gru.train(slots, chars, owner, y[owner]), np.full(len(found), -np.inf)
-    for lo in range(0, len(slots), 2048):
-        part = slice(lo, lo + 2048)
+    network, top = gru.train(slots, chars, owner, y[owner]), np.full(len(y), -np.inf)
+    for lo in range(0, len(slots), 256):
+        part = slice(lo, lo + 256)
         np.maximum.at(top, owner[part], gru.gradients(network, slots[part], chars[part], y[owner[part]], np.ones(len(slots[part]), np.float32))[1])
     return ToxicityModel(vocabulary, network, best_cut(top, y))
 
