@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clinreg import presets
 from clinreg.operators import scoring as S
 from clinreg.operators import transforms as T
+from clinreg.sources.model_store import available_models
 from clinreg.sources.tables import load_labelled_table, read_table
 
 FEATURES = presets.FEATURES
@@ -37,16 +38,19 @@ def saved_model_info(spark: SparkSession, data_dir: str) -> DataFrame:
     ).orderBy("model_name", "version")
 
 
-def predict_with_saved(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
-    """Every study row scored by the highest saved version of a deployed model."""
-    _, terms = S.latest_model_terms(read_table(spark, data_dir, "saved_models"), model_name)
+def predict_with_saved(spark: SparkSession, data_dir: str, model_name: str, store_dir: str | None = None) -> DataFrame:
+    """Every study row scored by the highest version of a deployed or stored model."""
+    _, terms = S.latest_model_terms(available_models(spark, data_dir, store_dir), model_name)
     df = load_labelled_table(spark, data_dir)
     return df.select(F.col(KEY).alias("row_id"), S.model_prediction(terms, FEATURES).alias("prediction"))
 
 
-def predict_saved_model(spark: SparkSession, data_dir: str, model_name: str = "poly2") -> DataFrame:
-    """Predictions of a deployed model (poly2 by default) for every study row; NULL where a used feature is missing."""
-    return predict_with_saved(spark, data_dir, model_name)
+def predict_saved_model(spark: SparkSession, data_dir: str, model_name: str = "poly2", store_dir: str | None = None) -> DataFrame:
+    """Predictions of a deployed model (poly2 by default) for every study row; NULL where a used feature is missing.
+
+    `store_dir` adds the models of a store, such as the winner of a training job.
+    """
+    return predict_with_saved(spark, data_dir, model_name, store_dir)
 
 
 def clamp_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +67,12 @@ def risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("row_id", "prediction", level.alias("level"), desc.alias("description"))
 
 
-def score_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Service scoring of typed normalised records: validate, predict, round, band, describe."""
-    _, terms = S.latest_model_terms(read_table(spark, data_dir, "saved_models"), "linear")
+def score_records(spark: SparkSession, data_dir: str, model_name: str = "linear", store_dir: str | None = None) -> DataFrame:
+    """Service scoring of typed normalised records: validate, predict, round, band, describe.
+
+    `store_dir` adds the models of a store, such as the winner of a training job.
+    """
+    _, terms = S.latest_model_terms(available_models(spark, data_dir, store_dir), model_name)
     df = load_labelled_table(spark, data_dir)
     lo, hi = presets.NORMALISED_BOUNDS
     errors = T.range_errors(FEATURES, lo, hi)

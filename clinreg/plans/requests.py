@@ -11,6 +11,7 @@ from clinreg import presets
 from clinreg.functions.poly import polynomial_of
 from clinreg.operators import scoring as S
 from clinreg.session import job_dir
+from clinreg.sources.model_store import available_models
 from clinreg.sources.reports import write_table
 from clinreg.sources.tables import read_table, table_path
 
@@ -59,11 +60,11 @@ def score_request_rows(requests: DataFrame, terms: Sequence[tuple[Sequence[int],
     )
 
 
-def score_requests_batch(spark: SparkSession, data_dir: str, model_name: str = "linear") -> DataFrame:
-    """Score every request with the deployed model (read once); write one table whose
+def score_requests_batch(spark: SparkSession, data_dir: str, model_name: str = "linear", store_dir: str | None = None) -> DataFrame:
+    """Score every request with a deployed model, or one of the store in `store_dir` (read once); write one table whose
     partition accepted=false is the quarantine of rejected rows with their reasons; return it."""
     out = job_dir(spark, data_dir, "score_requests_batch")
-    _, terms = S.latest_model_terms(read_table(spark, data_dir, "saved_models"), model_name)
+    _, terms = S.latest_model_terms(available_models(spark, data_dir, store_dir), model_name)
     scored = score_request_rows(read_table(spark, data_dir, "score_requests"), terms)
     scored.write.mode("overwrite").partitionBy("accepted").parquet(out)
     return spark.read.schema(scored.schema).parquet(out).select(*scored.columns)
@@ -119,13 +120,13 @@ def client_scoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ).orderBy(F.asc_nulls_first("client_id"))
 
 
-def score_requests_stream(spark: SparkSession, data_dir: str, model_name: str = "linear") -> DataFrame:
+def score_requests_stream(spark: SparkSession, data_dir: str, model_name: str = "linear", store_dir: str | None = None) -> DataFrame:
     """Score the request files as a stream until all available input is processed; return all
     committed rows. A rerun resumes from the checkpoint."""
     from clinreg.streaming.score_stream import read_sink, start_scoring
 
     out = job_dir(spark, data_dir, "score_requests_stream")
-    _, terms = S.latest_model_terms(read_table(spark, data_dir, "saved_models"), model_name)
+    _, terms = S.latest_model_terms(available_models(spark, data_dir, store_dir), model_name)
     # In braces the name is a pattern, so that the table may be one file or a folder of files.
     source = table_path(data_dir, "{score_requests}")
     start_scoring(spark, source, out, terms, score_request_rows).awaitTermination()

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinreg.sources.tables import SAVED_MODELS
+from clinreg.sources.tables import SAVED_MODELS, table_path
 
 
 def _is_missing(err: AnalysisException) -> bool:
@@ -85,3 +85,9 @@ class ModelStore:
             .partitionBy("model_name", "version")
             .parquet(self.store_dir)
         )
+
+
+def available_models(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The deployed models, together with those saved in a model store if its folder is given."""
+    base = table_path(data_dir, "saved_models")
+    return ModelStore(spark, store_dir or base, base if store_dir else None).read()
