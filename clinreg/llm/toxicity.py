@@ -6,6 +6,8 @@ bidirectional recurrent network over words and characters, and the text gets the
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -126,19 +128,17 @@ def frequent(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return np.sort(np.append(values[top[texts[top] >= 3]], np.uint64(0)))
 
 
-def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", rows_per_class: int = 1500) -> ToxicityModel | None:
-    """Learn from about `rows_per_class` labelled texts of each class; None unless both exist.
-
-    `labels` has at most one row per key. Null labels teach nothing.
-    """
-    chosen = per_class(labels, key, label, rows_per_class).select(F.col(key).alias("_key"), F.col(label).alias("_y"))
-    cut = F.arrow_udf(sample_windows, "struct<words:binary,chars:binary>")
-    found = docs.select(key, text).join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.col(key).cast("string").alias("key"), "_y", cut(text).alias("x"))
-    found = found.toArrow().flatten().sort_by("key")
+def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pickled parts of the model of a whole training sample of (key, _y, x); nothing unless both classes exist."""
+    held = list(batches)
+    if not held:
+        return
+    found = pa.Table.from_batches(held).flatten().sort_by("key")
+    del held
     found = found.filter(pc.greater(pc.binary_length(found["x.words"]), 0))
     y = (found["_y"].to_numpy() > 0).astype(np.float32)
     if len(set(y)) < 2:
-        return None
+        return
     words = [np.frombuffer(w.as_buffer(), np.uint64).reshape(-1, WINDOW) for w in found["x.words"]]
     owner, words = np.repeat(np.arange(len(y)), list(map(len, words))), np.concatenate(words)
     chars = np.concatenate([np.frombuffer(c.as_buffer(), np.int16).reshape(-1, WINDOW, TRIGRAMS) for c in found["x.chars"]])
@@ -149,7 +149,21 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     for lo in range(0, len(slots), 256):
         part = slice(lo, lo + 256)
         np.maximum.at(top, owner[part], gru.gradients(network, slots[part], chars[part], y[owner[part]], np.ones(len(slots[part]), np.float32))[1])
-    return ToxicityModel(vocabulary, network, best_cut(top, y))
+    parts = pickle.dumps((vocabulary, network, best_cut(top, y)))
+    yield pa.RecordBatch.from_arrays([pa.array([parts], pa.binary())], ["model"])
+
+
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", rows_per_class: int = 1500) -> ToxicityModel | None:
+    """Learn from about `rows_per_class` labelled texts of each class; None unless both exist.
+
+    `labels` has at most one row per key. Null labels teach nothing. One task learns from the
+    sample, whose size `rows_per_class` bounds; only the model reaches the driver.
+    """
+    chosen = per_class(labels, key, label, rows_per_class).select(F.col(key).alias("_key"), F.col(label).alias("_y"))
+    cut = F.arrow_udf(sample_windows, "struct<words:binary,chars:binary>")
+    found = docs.select(key, text).join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.col(key).cast("string").alias("key"), "_y", cut(text).alias("x"))
+    model = found.repartition(1).mapInArrow(learned, "model binary").collect()
+    return ToxicityModel(*pickle.loads(model[0]["model"])) if model else None
 
 
 def best_cut(top: np.ndarray, y: np.ndarray) -> float:
