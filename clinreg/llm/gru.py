@@ -6,6 +6,8 @@ vocabulary has it, and the mean embedding of its hashed character trigrams.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
 WIDTH, HIDDEN = 8, 8
@@ -79,16 +81,18 @@ def gates_back(d_states: np.ndarray, past: list, recurrent: np.ndarray) -> tuple
     return d_drive, d_rec
 
 
-def gradients(p: dict[str, np.ndarray], words: np.ndarray, chars: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+def gradients(p: dict[str, np.ndarray], words: np.ndarray, spelled: np.ndarray, chars: np.ndarray, sizes: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Gradients of the weighted log loss, and the logits.
 
-    `words` is (windows, steps) of word slots with 0 for padding; `chars` is (windows, steps,
-    k) of trigram slots with -1 where there are fewer than k.
+    `words` is (windows, steps) of word slots with 0 for padding, and `spelled` the number of
+    each word's spelling. `chars` holds the trigram slots of all spellings one after another,
+    `sizes` how many each has.
     """
-    words, chars = words.T, chars.transpose(1, 0, 2)
-    there, real = words > 0, chars >= 0
-    share = real / np.maximum(1, real.sum(axis=2, keepdims=True)).astype(np.float32)
-    x = np.concatenate([p["words"][words], np.einsum("tnk,tnkw->tnw", share, p["chars"][np.maximum(chars, 0)])], axis=2)
+    words, spelled = words.T, spelled.T
+    there, of = words > 0, np.repeat(np.arange(len(sizes)), sizes)
+    share = (1 / np.maximum(1, sizes)).astype(np.float32)[:, None]
+    means = share * np.stack([np.bincount(of, p["chars"][chars, k], len(sizes)) for k in range(WIDTH)], axis=1).astype(np.float32)
+    x = np.concatenate([p["words"][words], means[spelled]], axis=2)
     forward, past_f = run_gates(x @ p["in_f"] + p["bias_f"], p["rec_f"], True)
     backward, past_b = run_gates((x @ p["in_b"] + p["bias_b"])[::-1], p["rec_b"], True)
     states = np.concatenate([forward, backward[::-1]], axis=2)
@@ -112,24 +116,51 @@ def gradients(p: dict[str, np.ndarray], words: np.ndarray, chars: np.ndarray, y:
         g[f"in_{side}"], g[f"bias_{side}"] = flat.T @ d, d.sum(axis=0)
         d_x = d_x + d @ p[f"in_{side}"].T
     g["words"] = np.stack([np.bincount(words.ravel(), d_x[:, k], WORD_SLOTS) for k in range(WIDTH)], axis=1)
-    at = real.reshape(len(flat), -1)
-    row, slot, part = np.nonzero(at)[0], chars.reshape(len(flat), -1)[at], share.reshape(len(flat), -1)[at]
-    g["chars"] = np.stack([np.bincount(slot, part * d_x[row, WIDTH + k], CHAR_SLOTS) for k in range(WIDTH)], axis=1)
+    d_means = share * np.stack([np.bincount(spelled.ravel(), d_x[:, WIDTH + k], len(sizes)) for k in range(WIDTH)], axis=1)
+    g["chars"] = np.stack([np.bincount(chars, d_means[of, k], CHAR_SLOTS) for k in range(WIDTH)], axis=1)
     return g, out
 
 
-def train(words: np.ndarray, chars: np.ndarray, owner: np.ndarray, y: np.ndarray, steps: int = 400, batch: int = 256, rate: float = 0.01) -> dict[str, np.ndarray]:
+@dataclass
+class Sample:
+    """Texts as rows of distinct words.
+
+    `words` numbers the distinct word at each place of all texts and `begins` has each text's
+    first place. `slots` is each distinct word's row in the word table; its trigram slots are
+    `chars` from `spelling[word]` to `spelling[word + 1]`. The last distinct word is padding.
+    """
+
+    words: np.ndarray
+    begins: np.ndarray
+    slots: np.ndarray
+    chars: np.ndarray
+    spelling: np.ndarray
+
+    def windows(self, at: np.ndarray, owner: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+        """Words, spellings, trigrams and their numbers, as `gradients` takes them."""
+        places = at[:, None] + np.arange(width)
+        there = places < self.begins[1:][owner][:, None]
+        names = np.where(there, self.words[np.where(there, places, 0)], len(self.slots) - 1)
+        used, spelled = np.unique(names, return_inverse=True)
+        sizes = self.spelling[used + 1] - self.spelling[used]
+        chars = np.repeat(self.spelling[used] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return self.slots[names], spelled.reshape(names.shape), self.chars[chars], sizes
+
+
+def train(sample: Sample, at: np.ndarray, owner: np.ndarray, y: np.ndarray, width: int, steps: int = 400, passes: int = 4, batch: int = 256, rate: float = 0.01) -> dict[str, np.ndarray]:
     """Fit on windows whose texts are labelled as a whole (Adam, with learning by instances).
 
-    In the first fifth of at least `steps` steps each window has its text's label. Later a
-    positive text only teaches by its highest-scoring window, as the others may be harmless.
-    Some words are hidden at random, and weights decay, so that rare words are not learned by
-    heart. `owner` numbers the windows' texts from 0 and `y` has the label of each window.
+    At first, for a fifth of `steps` steps and one whole pass at least, each window has its
+    text's label. Later a positive text only teaches by its highest-scoring window, as the
+    others may be harmless. Learning takes at least `steps` steps and `passes` passes. Some
+    words are hidden at random, and weights decay, so that rare words are not learned by
+    heart. Windows of `width` words begin at the places `at`; `owner` has the number of each
+    window's text and `y` its label.
     """
     p, rng = new_parameters(), np.random.default_rng(5)
     first, second = {k: np.zeros_like(v) for k, v in p.items()}, {k: np.zeros_like(v) for k, v in p.items()}
-    level, step = np.zeros(len(y), np.float32), 0
-    while step < steps:
+    level, step, done = np.zeros(len(y), np.float32), 0, 0
+    while step < steps or done < passes:
         use = np.ones(len(y), bool)
         if step >= steps // 5:
             order = np.lexsort((-level, owner))
@@ -139,13 +170,15 @@ def train(words: np.ndarray, chars: np.ndarray, owner: np.ndarray, y: np.ndarray
         chosen = rng.permutation(np.flatnonzero(use))
         positive = max(1, (y[chosen] > 0).sum())
         weight = np.where(y > 0, max(1.0, (len(chosen) - positive) / positive / 2), 1.0).astype(np.float32)
-        for at in range(0, len(chosen), batch):
-            i = chosen[at : at + batch]
-            shown = np.where((words[i] > 1) & (rng.random(words[i].shape) < 0.1), 1, words[i])
-            g, out = gradients(p, shown, chars[i], y[i], weight[i])
+        for low in range(0, len(chosen), batch):
+            i = chosen[low : low + batch]
+            words, *spelling = sample.windows(at[i], owner[i], width)
+            shown = np.where((words > 1) & (rng.random(words.shape) < 0.1), 1, words)
+            g, out = gradients(p, shown, *spelling, y[i], weight[i])
             level[i], step = out, step + 1
             for k, d in g.items():
                 first[k] += 0.1 * (d - first[k])
                 second[k] += 0.01 * (d * d - second[k])
                 p[k] -= 1e-3 * p[k] + rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-6)
+        done += 1
     return p

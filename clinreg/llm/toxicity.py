@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +21,6 @@ from clinreg.llm.text_arrays import LOWER, SPACES, chunks, utf8, word_hashes
 
 #: Words of a window, and words from one window's start to the next.
 WINDOW, STRIDE = 32, 16
-#: Character trigrams of a word that training looks at; scoring uses all.
-TRIGRAMS = 12
-#: Windows kept of a text in the training sample.
-SAMPLE_WINDOWS = 12
 
 
 @dataclass
@@ -48,10 +43,15 @@ def letters(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def encoded(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, first word of each text, first byte of each word, trigram slots per byte."""
+    """Word hashes, first word of each text, first byte of each word, trigram slots per byte.
+
+    Trigrams end at a text's ends, so a word's slots are the same wherever it stands.
+    """
     words, first, begins = word_hashes(text, starts)
     wide = text.astype(np.uint32)
     before, after = np.r_[np.uint32(32), wide[:-1]], np.r_[wide[1:], np.uint32(32)]
+    cuts = starts[1:-1][(starts[1:-1] > 0) & (starts[1:-1] < len(text))]
+    before[cuts] = after[cuts - 1] = 32
     slots = ((before * np.uint32(961) + wide * np.uint32(31) + after) * np.uint32(0x9E3779B1) >> np.uint32(32 - 11)).astype(np.int32)
     return words, begins, first, slots
 
@@ -94,62 +94,62 @@ def highest_logits(vocabulary: np.ndarray, p: dict[str, np.ndarray], data: np.nd
     return top
 
 
-def sample_windows(texts: pa.Array) -> pa.Array:
-    """Word hashes and trigram slots of up to SAMPLE_WINDOWS windows of each text, evenly chosen.
-
-    Hash 0 stands for padding and slot -1 for no trigram.
-    """
-    data, starts = utf8(texts)
-    all_words, all_chars = [], []
-    for a, b in zip(starts[:-1], starts[1:]):
-        text = letters(data, np.array([a, b]))
-        words, begins, first, slots = encoded(text, np.array([0, b - a]))
-        at, _ = window_starts(begins)
-        at = at[np.unique(np.linspace(0, len(at) - 1, min(len(at), SAMPLE_WINDOWS)).astype(int))] if len(at) else at
-        hashes, chars = np.zeros((len(at), WINDOW), np.uint64), np.full((len(at), WINDOW, TRIGRAMS), -1, np.int16)
-        for i, w in enumerate(at):
-            hashes[i, : len(words) - w] = words[w : w + WINDOW]
-            for k in range(min(WINDOW, len(words) - w)):
-                own = slots[first[w + k] : first[w + k] + TRIGRAMS][: int(np.argmax(np.append(SPACES[text[first[w + k] : first[w + k] + TRIGRAMS]], True)))]
-                chars[i, k, : len(own)] = own
-        all_words.append(hashes.tobytes())
-        all_chars.append(chars.tobytes())
-    return pa.StructArray.from_arrays([pa.array(all_words, pa.binary()), pa.array(all_chars, pa.binary())], ["words", "chars"])
-
-
-def frequent(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """The words found in the most texts, three at least, as sorted hashes.
-
-    `owner` numbers the windows' texts in order.
-    """
-    own = np.concatenate([np.unique(part) for part in np.split(words, np.flatnonzero(np.diff(owner)) + 1)])
-    values, texts = np.unique(own[own > 0], return_counts=True)
+def frequent(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The words found in the most texts, three at least, as sorted hashes."""
+    own = np.concatenate([np.unique(words[a:b]) for a, b in zip(begins[:-1], begins[1:])])
+    values, texts = np.unique(own, return_counts=True)
     top = np.argsort(-texts, kind="stable")[: gru.WORD_SLOTS - 3]
     return np.sort(np.append(values[top[texts[top] >= 3]], np.uint64(0)))
 
 
+def sampled(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, gru.Sample]:
+    """The vocabulary of some texts, and all their words with all trigrams."""
+    hashes, counts, names, sizes, spelled = [], [], [], [], []
+    for low, high in chunks(starts):
+        text = letters(data, starts[low : high + 1])
+        words, begins, first, slots = encoded(text, starts[low : high + 1] - starts[low])
+        hashes.append(words)
+        counts.append(np.diff(begins))
+        new, at = np.unique(words, return_index=True)
+        inside = ~SPACES[text]
+        length = np.add.reduceat(inside, first, dtype=np.int64)[at] if len(at) else at
+        names.append(new)
+        sizes.append(length)
+        spelled.append(slots[np.repeat(first[at] - np.cumsum(length) + length, length) + np.arange(length.sum())])
+    words, begins = np.concatenate(hashes), np.r_[0, np.cumsum(np.concatenate(counts))]
+    vocabulary = frequent(words, begins)
+    distinct, at = np.unique(np.concatenate(names), return_index=True)
+    length = np.concatenate(sizes)
+    ends = np.cumsum(length)
+    own = length[at]
+    chars = np.concatenate(spelled)[np.repeat(ends[at] - own - np.cumsum(own) + own, own) + np.arange(own.sum())]
+    spelling = np.r_[0, np.cumsum(own), own.sum()]
+    return vocabulary, gru.Sample(np.searchsorted(distinct, words), begins, np.append(known(vocabulary, distinct), 0), chars, spelling)
+
+
+def whole_logits(vocabulary: np.ndarray, network: dict[str, np.ndarray], data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Highest logit of all windows of each text, for any number of texts."""
+    return np.concatenate([np.zeros(0), *(highest_logits(vocabulary, network, data, starts[a : b + 1]) for a, b in chunks(starts))])
+
+
 def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pickled parts of the model of a whole training sample of (key, _y, x); nothing unless both classes exist."""
     held = list(batches)
     if not held:
         return
-    found = pa.Table.from_batches(held).flatten().sort_by("key")
+    found = pa.Table.from_batches(held).sort_by("key")
     del held
-    found = found.filter(pc.greater(pc.binary_length(found["x.words"]), 0))
     y = (found["_y"].to_numpy() > 0).astype(np.float32)
-    if len(set(y)) < 2:
-        return
-    words = [np.frombuffer(w.as_buffer(), np.uint64).reshape(-1, WINDOW) for w in found["x.words"]]
-    owner, words = np.repeat(np.arange(len(y)), list(map(len, words))), np.concatenate(words)
-    chars = np.concatenate([np.frombuffer(c.as_buffer(), np.int16).reshape(-1, WINDOW, TRIGRAMS) for c in found["x.chars"]])
+    data, starts = utf8(pa.concat_arrays([c.cast(pa.large_string()) for c in found["x"].chunks]))
     del found
-    vocabulary = frequent(words, owner)
-    slots = np.where(words > 0, known(vocabulary, words), 0)
-    network, top = gru.train(slots, chars, owner, y[owner]), np.full(len(y), -np.inf)
-    for lo in range(0, len(slots), 256):
-        part = slice(lo, lo + 256)
-        np.maximum.at(top, owner[part], gru.gradients(network, slots[part], chars[part], y[owner[part]], np.ones(len(slots[part]), np.float32))[1])
-    parts = pickle.dumps((vocabulary, network, best_cut(top, y)))
+    vocabulary, sample = sampled(data, starts)
+    at, owner = window_starts(sample.begins)
+    if len(set(y[owner])) < 2:
+        return
+    network = gru.train(sample, at, owner, y[owner], WINDOW)
+    del sample
+    top = whole_logits(vocabulary, network, data, starts)
+    parts = pickle.dumps((vocabulary, network, best_cut(top[top > -np.inf], y[top > -np.inf])))
     yield pa.RecordBatch.from_arrays([pa.array([parts], pa.binary())], ["model"])
 
 
@@ -157,11 +157,11 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     """Learn from about `rows_per_class` labelled texts of each class; None unless both exist.
 
     `labels` has at most one row per key. Null labels teach nothing. One task learns from the
-    sample, whose size `rows_per_class` bounds; only the model reaches the driver.
+    whole texts of the sample, whose number `rows_per_class` bounds; only the model reaches the
+    driver.
     """
     chosen = per_class(labels, key, label, rows_per_class).select(F.col(key).alias("_key"), F.col(label).alias("_y"))
-    cut = F.arrow_udf(sample_windows, "struct<words:binary,chars:binary>")
-    found = docs.select(key, text).join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.col(key).cast("string").alias("key"), "_y", cut(text).alias("x"))
+    found = docs.select(key, text).join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.col(key).cast("string").alias("key"), "_y", F.col(text).alias("x"))
     model = found.repartition(1).mapInArrow(learned, "model binary").collect()
     return ToxicityModel(*pickle.loads(model[0]["model"])) if model else None
 
@@ -187,7 +187,7 @@ def score(docs: DataFrame, model: ToxicityModel | None, text: str = "text", to:
 
     def rate(texts: pa.Array) -> pa.Array:
         data, starts = utf8(texts)
-        top = np.concatenate([np.zeros(0), *(highest_logits(model.vocabulary, model.network, data, starts[a : b + 1]) for a, b in chunks(starts))])
+        top = whole_logits(model.vocabulary, model.network, data, starts)
         return pa.array(1 / (1 + np.exp(-np.clip(top - model.middle, -30, 30))), pa.float64())
 
     return docs.withColumn(to, F.arrow_udf(rate, "double")(text))

@@ -1,5 +1,7 @@
 """Language, quality and toxicity models: held-out accuracy, and defined results for odd rows."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +35,19 @@ def test_toxicity_of_held_out_documents(spark, mid_dir):
     assert np.mean([r.toxic == r.predicted for r in rows]) > 0.85
 
 
+def test_toxic_passages_anywhere_in_long_texts_are_learned(spark):
+    """Invented words: the toxic texts differ from the clean ones in one place only."""
+    draw, rows = random.Random(3), []
+    for i in range(120):
+        words = [f"w{draw.randrange(300)}" for _ in range(1000)]
+        words[50:53] = ["vile", "zork", "grub"] if i % 2 else words[50:53]
+        rows.append((i, " ".join(words), i % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.where("doc_id < 80").select("doc_id", "toxic"))
+    found = toxicity.score(docs.where("doc_id >= 80"), model).collect()
+    assert np.mean([(r.score >= 0.5) == (r.toxic == 1) for r in found]) > 0.9
+
+
 def test_odd_rows_have_defined_results(spark, mid_dir, odd_docs):
     docs, labels = spark.read.parquet(f"{mid_dir}/documents.parquet"), spark.read.parquet(f"{mid_dir}/labels.parquet")
     found = language.identify(odd_docs, language.fit(docs)).collect()
@@ -52,15 +67,16 @@ def test_without_labels_there_is_no_model(spark, odd_docs):
 
 def test_network_gradients_match_differences():
     rng, p = np.random.default_rng(0), gru.new_parameters()
-    words, chars = rng.integers(0, 50, (3, 6)), rng.integers(-1, 40, (3, 6, 4))
+    words, spelled, sizes = rng.integers(0, 50, (3, 6)), rng.integers(0, 9, (3, 6)), rng.integers(0, 5, 9)
+    chars = rng.integers(0, 40, sizes.sum())
     words[:, 0] = 7
     y, weight = np.array([1, 0, 1], np.float32), np.ones(3, np.float32)
 
     def loss() -> float:
-        out = gru.gradients(p, words, chars, y, weight)[1].astype(float)
+        out = gru.gradients(p, words, spelled, chars, sizes, y, weight)[1].astype(float)
         return float(np.mean(np.log1p(np.exp(out)) - y * out))
 
-    exact = gru.gradients(p, words, chars, y, weight)[0]
+    exact = gru.gradients(p, words, spelled, chars, sizes, y, weight)[0]
     for name in p:
         at = np.unravel_index(np.abs(exact[name]).argmax(), p[name].shape)
         kept, step = p[name][at], 1e-2
