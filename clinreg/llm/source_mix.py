@@ -1,9 +1,10 @@
-"""Mixing sources to target weights by fair scheduling of blocks.
+"""Mixing sources to target weights by exact fair splitting of blocks.
 
-Each source's documents form blocks. The k-th block of a source with share w may start at
-slot floor(k / w) and is due by slot ceil((k + 1) / w); the earliest due goes first. At every
-slot each source is then less than one block away from its target. Shares are whole numbers of
-slots in a cycle, so that one cycle's timetable serves any number of blocks.
+Each source's documents form blocks, and each block gets a slot. A binary tree splits the slots
+between sources: of the first m slots of a node, its lighter child has m times its share of the
+node's weight, rounded. The sum of roundings never grows with the number of slots: each source
+is always less than two blocks away from its target, and less than one with up to three
+sources. A block's slot follows from its number and its source's path in the tree alone.
 """
 
 from __future__ import annotations
@@ -16,32 +17,52 @@ from pyspark.sql import functions as F
 
 from clinreg.llm.positions import numbered
 
+#: Sum of the weights as whole numbers.
+WHOLE = 1 << 30
 
-def whole_shares(weights: dict[str, float], slots: int) -> dict[str, int]:
-    """Slots per cycle of each source in proportion to its weight, one at least."""
-    total = sum(weights.values()) or 1.0
-    exact = {s: w / total * slots for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    left = max(0, slots - sum(shares.values()))
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:left]:
-        shares[s] += 1
-    return shares
-
-
-def timetable(shares: dict[str, int]) -> list[dict]:
-    """Which source's which turn each slot of one cycle goes to, earliest deadline first."""
-    cycle = sum(shares.values())
-    turns = sorted((k * cycle // n, -(-(k + 1) * cycle // n), s, k) for s, n in shares.items() for k in range(n))
-    ready: list[tuple[int, int, str, int]] = []
-    table, coming = [], 0
-    for slot in range(cycle):
-        while coming < cycle and turns[coming][0] <= slot:
-            release, due, source, turn = turns[coming]
-            heapq.heappush(ready, (due, release, source, turn))
-            coming += 1
-        _, _, source, turn = heapq.heappop(ready)
-        table.append({"source": source, "turn": turn, "slot": slot, "share": shares[source], "cycle": cycle})
-    return table
+
+def whole_weights(weights: dict[str, float]) -> dict[str, int]:
+    """Weights as whole numbers that sum to about WHOLE; those without a weight share a thousandth."""
+    without = [s for s, w in weights.items() if not w > 0]
+    total = sum(w for w in weights.values() if w > 0)
+    rest = (total or 1.0) / 999 / max(1, len(without))
+    exact = {s: w if w > 0 else rest for s, w in weights.items()}
+    total = sum(exact.values())
+    return {s: max(1, round(w / total * WHOLE)) for s, w in exact.items()}
+
+
+def paths(weights: dict[str, int]) -> dict[str, list[dict]]:
+    """Each source's way from its leaf to the root: weight of the child and of its parent.
+
+    The two lightest nodes are joined first, so a node that holds several sources has two
+    thirds of its parent's weight at most, which bounds the sum of all roundings.
+    """
+    found: dict[str, list[dict]] = {s: [] for s in weights}
+    nodes = [(w, s, [s]) for s, w in weights.items()]
+    heapq.heapify(nodes)
+    while len(nodes) > 1:
+        (light, name, some), (heavy, _, others) = heapq.heappop(nodes), heapq.heappop(nodes)
+        for own, members, first in ((light, some, 1), (heavy, others, 0)):
+            step = {"own": own, "whole": light + heavy, "first": first}
+            for s in members:
+                found[s].append(step)
+        heapq.heappush(nodes, (light + heavy, name, some + others))
+    return found
+
+
+def slot_of(block: Column, path: Column) -> Column:
+    """The slot of a source's block: at each step up, the number that the child's slot has in its parent.
+
+    That is (whole * (2 * at + 1) - first) / (2 * own), rounded down, in an order of operations
+    in which no product outgrows 64 bits.
+    """
+
+    def up(at: Column, step: Column) -> Column:
+        turn, own = 2 * at + 1, 2 * step["own"]
+        part = turn % own * step["whole"] - step["first"]
+        return F.call_function("div", turn, own) * step["whole"] + F.call_function("div", part, own)
+
+    return F.aggregate(path, block.cast("long"), up)
 
 
 def named(source: str) -> Column:
@@ -49,26 +70,24 @@ def named(source: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
 
 
-def interleave(docs: DataFrame, key: str = "doc_id", source: str = "source", weights: dict[str | None, float] | None = None, block: int = 50, slots: int = 1000) -> DataFrame:
+def interleave(docs: DataFrame, key: str = "doc_id", source: str = "source", weights: dict[str | None, float] | None = None, block: int = 50) -> DataFrame:
     """Add _block, _slot and _place to every row: sorted by slot and place, sources mix to target.
 
     `weights` are the sources' target weights; by default each weighs the square root of its
-    number of rows, which lifts small sources. Sources without a weight get the smallest
-    share, and null is a source like any other. No row is dropped or repeated: once a source
-    has run out, the others keep their order. Only one row per source reaches the driver.
+    number of rows, which lifts small sources. Sources without a weight share a thousandth of
+    the slots, and null is a source like any other. No row is dropped or repeated: once a
+    source has run out, the others keep their order. Only one row per source reaches the driver.
     """
     rows = docs.withColumn("_source", named(source))
     counts = dict(rows.groupBy("_source").count().collect())
     wanted = {"" if s is None else f"={s}": w for s, w in (weights or {}).items()}
-    table = timetable(whole_shares({s: wanted.get(s, 0.0) if weights else n**0.5 for s, n in counts.items()}, slots))
-    kind = "array<struct<source:string,turn:bigint,slot:bigint,share:bigint,cycle:bigint>>"
-    turns = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(table)), kind))).withColumnsRenamed({c: f"_{c}" for c in ("source", "turn", "slot", "share", "cycle")})
-    shares = turns.where("_turn = 0").select("_source", "_share", "_cycle")
+    ways = paths(whole_weights({s: wanted.get(s, 0.0) if weights else n**0.5 for s, n in counts.items()}))
+    kind = "array<struct<_source:string,_path:array<struct<own:bigint,whole:bigint,first:bigint>>>>"
+    table = json.dumps([{"_source": s, "_path": path} for s, path in ways.items()])
+    known = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(table), kind)))
     placed = numbered(rows, "_source", key, "_position").withColumn("_block", F.floor(F.col("_position") / block))
-    timed = placed.join(F.broadcast(shares), "_source").withColumn("_turn", F.col("_block") % F.col("_share"))
-    slot = F.floor(F.col("_block") / F.col("_share")) * F.col("_cycle") + F.col("_slot")
-    due = timed.join(F.broadcast(turns.select("_source", "_turn", "_slot")), ["_source", "_turn"])
-    return due.withColumns({"_slot": slot, "_place": F.col("_position") % block}).drop("_source", "_turn", "_share", "_cycle", "_position")
+    timed = placed.join(F.broadcast(known), "_source")
+    return timed.withColumns({"_slot": slot_of(F.col("_block"), F.col("_path")), "_place": F.col("_position") % block}).drop("_source", "_path", "_position")
 
 
 def mixed_order(docs: DataFrame, **options) -> DataFrame:

@@ -61,20 +61,27 @@ def test_rules_keep_good_documents_and_reject_junk(spark, mid_dir):
     assert counts[1, False] <= 0.01 * counts[1, True] and counts[0, False] > counts[0, True]
 
 
-@pytest.mark.parametrize("weights", [{"a": 5, "b": 3, "c": 2}, {"a": 1, "b": 1, "c": 1}, {"a": 97, "b": 2, "c": 1}])
-def test_timetable_stays_within_one_block_of_its_target(weights):
-    shares = source_mix.whole_shares(weights, 100)
-    table, seen = source_mix.timetable(shares), Counter()
-    for turn in table:
-        seen[turn["source"]] += 1
-        assert all(abs(seen[s] - n / 100 * (turn["slot"] + 1)) < 1 for s, n in shares.items())
-    assert seen == shares
+MANY = {"big": 1500.0} | {f"s{i}": 1.0 for i in range(3000)}
+
+
+@pytest.mark.parametrize("weights, most", [({"a": 5, "b": 3, "c": 2}, 1), ({"a": 1, "b": 1, "c": 1}, 1), ({"a": 97, "b": 2, "c": 1}, 1), (MANY, 2)])
+def test_sources_stay_close_to_their_targets_at_any_length(spark, weights, most):
+    total, length = sum(weights.values()), 9000
+    rows = [(s,) for s, w in weights.items() for _ in range(int(w / total * length) + 3)]
+    docs = spark.createDataFrame(rows, "source string").withColumn("doc_id", F.monotonically_increasing_id())
+    slots = {r._slot: r.source for r in source_mix.interleave(docs, weights=weights, block=1).select("_slot", "source").collect()}
+    assert len(slots) == len(rows) and all(t in slots for t in range(length))
+    seen = Counter()
+    for t in range(length):
+        seen[slots[t]] += 1
+        checked = weights if t % 1000 == 999 or len(weights) < 9 else ("big", slots[t])
+        assert all(abs(seen[s] - weights[s] / total * (t + 1)) < most for s in checked)
 
 
 def test_mixing_keeps_every_row(spark):
     rows = [(i, f"t{i}", None if i % 9 == 0 else "big" if i % 3 else "small") for i in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("slot", F.lit("mine"))
-    mixed = source_mix.mixed_order(docs, block=10, weights={"big": 1.0, "small": 1.0, None: 1.0}, slots=3).collect()
+    mixed = source_mix.mixed_order(docs, block=10, weights={"big": 1.0, "small": 1.0, None: 1.0}).collect()
     assert sorted(r.doc_id for r in mixed) == list(range(900)) and mixed[0].slot == "mine"
     assert Counter(r.source for r in mixed[:300]) == {"big": 100, "small": 100, None: 100}
 
