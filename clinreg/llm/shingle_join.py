@@ -177,41 +177,53 @@ def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
 def partial_overlaps(rows: pd.DataFrame) -> pd.DataFrame:
     """Overlaps within one fragment of the order, a matrix per pair of blocks."""
     out = []
-    for (cluster, low, high), group in rows.sort_values("digest").groupby(["cluster", "low", "high"]):
+    rows = rows.sort_values("digest").drop_duplicates(["cluster", "low", "high", "digest"])
+    for (cluster, low, high), group in rows.groupby(["cluster", "low", "high"]):
         sides = [group[group["block"] == k] for k in ((low,) if low == high else (low, high))]
         if any(not len(s) for s in sides):
             continue
         sets = [[np.frombuffer(g, np.uint64) for g in s["grams"]] for s in sides]
-        members = [s[["digest", "n"]].to_numpy().tobytes() for s in sides]
+        members = [s[["digest", "n", "copies"]].to_numpy().tobytes() for s in sides]
         out.append((rows["shard"].iloc[0], cluster, low, high, members[0], members[-1], overlaps(sets[0], sets[-1]).tobytes()))
     return pd.DataFrame(out, columns=["shard", "cluster", "low", "high", "left", "right", "counts"])
 
 
 def summed(percent: int):
-    """Links between sets from the sums of their partial overlaps, as few as connect them."""
+    """Links between sets from the sums of their partial overlaps.
+
+    Links (a, b, 0) are as few as connect the sets. A row (a, a, n) says that each document
+    with set a is linked to n documents with other sets of the block.
+    """
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
-        out = [np.zeros((0, 2), np.int64)]
-        for _, group in rows.groupby(["cluster", "low", "high"]):
-            left, right = (np.frombuffer(group[c].iloc[0], np.int64).reshape(-1, 2) for c in ("left", "right"))
+        out = [np.zeros((0, 3), np.int64)]
+        for (_, low, high), group in rows.groupby(["cluster", "low", "high"]):
+            left, right = (np.frombuffer(group[c].iloc[0], np.int64).reshape(-1, 3) for c in ("left", "right"))
             common = sum(np.frombuffer(c, np.int32).astype(np.int64) for c in group["counts"]).reshape(len(left), len(right))
-            i, j = np.nonzero(100 * common >= percent * (left[:, 1][:, None] + right[:, 1] - common))
+            linked = 100 * common >= percent * (left[:, 1][:, None] + right[:, 1] - common)
+            if low == high:
+                np.fill_diagonal(linked, False)
+            for own, others in ((left, linked @ right[:, 2]), (right, left[:, 2] @ linked))[: 1 if low == high else 2]:
+                some = others > 0
+                out.append(np.stack([own[some, 0], own[some, 0], others[some]], axis=1))
+            i, j = np.nonzero(linked)
             a, b = left[i, 0], right[j, 0]
             tree = forest(a.tolist(), b.tolist())
-            out.append(np.stack([a[tree], b[tree]], axis=1))
-        return pd.DataFrame(np.concatenate(out), columns=["a", "b"])
+            out.append(np.stack([a[tree], b[tree], np.zeros(len(tree), np.int64)], axis=1))
+        return pd.DataFrame(np.concatenate(out), columns=["a", "b", "n"])
 
     return links
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: key, n_shingles and component_id.
+    """One row per document: key, n_shingles, n_links and component_id.
 
     Words are what lies between blanks, tabs and line ends, with A to Z in lower case. A
     document is the set of its runs of `words` words; a shorter one is one run, and one
     without words or with null text is empty. Two documents are linked if their sets' common
     part is at least `percent` hundredths of their union; empty ones have no links.
-    `component_id` is the smallest key reachable by links. Keys are whole numbers, not null;
+    `n_links` counts the documents linked to this one directly, and `component_id` is the
+    smallest key reachable by links. Keys are whole numbers, not null;
     rows that repeat a key are documents of their own, so links of one are links of its text.
 
     Documents with equal sets are compared as one. Candidates that many others resemble are
@@ -233,10 +245,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     met = front.mapInArrow(meetings, "a long, b long, shared int").groupBy("a", "b").agg(F.count("*").alias("times"), F.min("shared").alias("shared"))
     clusters = smallest_reachable(met.where("times >= shared")).checkpoint()
 
-    first = sets.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("id").alias("id"))
+    first = sets.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     crowd = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = clusters.join(crowd, "component").join(first, F.col("node") == F.col("digest"))
-    members = members.select("id", F.col("component").alias("cluster"), "digest", "blocks", F.pmod(F.xxhash64("digest"), "blocks").alias("block"))
+    members = members.select("id", F.col("component").alias("cluster"), "digest", "copies", "blocks", F.pmod(F.xxhash64("digest"), "blocks").alias("block"))
     shards = max(1, clusters.count() // 1000)
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,20 +260,24 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
                 ends = np.searchsorted(grams, np.array([k * (2**64 // FRAGMENTS) for k in range(1, FRAGMENTS)], np.uint64))
                 for k, part in enumerate(np.split(grams, ends)):
                     cuts[k].append(part.tobytes())
-            same = [batch.column(c) for c in ("cluster", "digest", "blocks", "block")]
+            same = [batch.column(c) for c in ("cluster", "digest", "copies", "blocks", "block")]
             for k in range(FRAGMENTS):
                 fragment = pa.array(np.full(len(batch), k, np.int32))
-                part = pa.RecordBatch.from_arrays([*same, pa.array(counts, pa.int64()), fragment, pa.array(cuts[k], pa.binary())], ["cluster", "digest", "blocks", "block", "n", "fragment", "grams"])
+                part = pa.RecordBatch.from_arrays([*same, pa.array(counts, pa.int64()), fragment, pa.array(cuts[k], pa.binary())], ["cluster", "digest", "copies", "blocks", "block", "n", "fragment", "grams"])
                 yield part.filter(pa.array(own, pa.bool_()))
 
-    cut = rows.join(members, "id").mapInArrow(parts, "cluster long, digest long, blocks long, block long, n long, fragment int, grams binary")
+    cut = rows.join(members, "id").mapInArrow(parts, "cluster long, digest long, copies long, blocks long, block long, n long, fragment int, grams binary")
     meeting = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     meeting = meeting.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     meeting = meeting.withColumn("shard", F.pmod(F.xxhash64("cluster", "low", "high"), F.lit(shards))).drop("blocks", "other")
     partial = meeting.groupBy("shard", "fragment").applyInPandas(partial_overlaps, "shard long, cluster long, low long, high long, left binary, right binary, counts binary")
-    links = partial.groupBy("shard").applyInPandas(summed(percent), "a long, b long")
-
-    parts_of = smallest_reachable(links)
-    joined = sets.join(parts_of, F.col("digest") == F.col("node"), "left").withColumn("part", F.coalesce("component", "digest"))
+    links = partial.groupBy("shard").applyInPandas(summed(percent), "a long, b long, n long").checkpoint()
+
+    none = F.lit(None).cast("long")
+    copied = first.where("copies > 1").select("digest", (F.col("copies") - 1).alias("links"), none.alias("component"))
+    near = links.where("a = b").select("a", "n", none)
+    known = copied.union(near).union(smallest_reachable(links).select("node", F.lit(0).cast("long"), "component"))
+    known = known.groupBy("digest").agg(F.sum("links").alias("links"), F.min("component").alias("component"))
+    joined = sets.join(known, "digest", "left").withColumn("part", F.coalesce("component", "digest"))
     smallest = joined.where(F.col("part").isNotNull()).groupBy("part").agg(F.min("id").alias("least"))
-    return joined.join(smallest, "part", "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
+    return joined.join(smallest, "part", "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("least", "id").alias("component_id"))

@@ -25,8 +25,9 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     assert {r.node: r.component for r in found} == expected and len(found) == len(expected)
 
 
-@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80), (1, 50)])
-def test_document_groups_equal_brute_force(spark, words, percent):
+@pytest.mark.parametrize("words, percent, block", [(3, 90, 256), (5, 80, 256), (1, 50, 256), (5, 80, 4)])
+def test_document_groups_equal_brute_force(spark, monkeypatch, words, percent, block):
+    monkeypatch.setattr(shingle_join, "BLOCK", block)
     draw = random.Random(words)
     base = [[f"w{draw.randrange(500)}" for _ in range(n)] for n in (3, 12, 40, 90, 300)]
     texts = [None, "", " \n", "One", "one", "a b", "A\tB"]
@@ -44,6 +45,7 @@ def test_document_groups_equal_brute_force(spark, words, percent):
     links = [(i, j) for i in sets for j in sets if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])]
     assert {i: r.component_id for i, r in found.items()} == parts(sets, links)
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
+    assert {i: r.n_links for i, r in found.items()} == {i: sum(i in ab for ab in links) for i in sets}
 
 
 def test_rows_with_the_same_id_are_linked_by_their_own_texts(spark):
@@ -51,6 +53,7 @@ def test_rows_with_the_same_id_are_linked_by_their_own_texts(spark):
     texts = [(1, " ".join(long)), (1, "something else entirely here"), (1, " ".join(long)), (5, " ".join(long[:-1] + ["end"])), (7, "something else entirely there")]
     found = shingle_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string"), words=3, percent=90).collect()
     assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (1, 1), (5, 1), (7, 7)]
+    assert sorted((r.doc_id, r.n_links) for r in found) == [(1, 0), (1, 2), (1, 2), (5, 2), (7, 0)]
 
 
 def test_no_documents_have_no_groups(spark):
