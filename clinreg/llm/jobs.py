@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinreg.llm import embedding_links, html_text, language, length_batches, quality, rules, shingle_join, source_mix, token_counts, toxicity
+from clinreg.llm import benchmark_overlap, collocations, conversation_prefixes, embedding_links, html_text, language, length_batches, quality, rules, shingle_join, source_mix, token_counts, toxicity
 from clinreg.llm.sampling import bucket_of
 from clinreg.session import ensure_checkpoint_dir
 
@@ -87,3 +87,23 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     ensure_checkpoint_dir(spark)
     return shingle_join.similar_groups(read(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def word_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    ensure_checkpoint_dir(spark)
+    return collocations.mine(read(spark, data_dir, "documents"))
+
+
+def conversation_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared prefixes of all rebuilt conversations and the words that sharing them saves."""
+    ensure_checkpoint_dir(spark)
+    return conversation_prefixes.prefix_tree(read(spark, data_dir, "conversations"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies inside passages of ten words from the benchmark."""
+    ensure_checkpoint_dir(spark)
+    found = benchmark_overlap.contained(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    named = F.sha2(F.array_join("items", ",").cast("binary"), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), named.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
