@@ -73,7 +73,7 @@ def _wide(metrics: DataFrame) -> DataFrame:
 
 
 def overfit_gap(metrics: DataFrame, model_order: Sequence[str]) -> DataFrame:
-    """Train minus test R^2 with the three verdicts: overfit flag, label and grade."""
+    """Train minus test R^2 with the three verdicts: overfit flag, label and grade; null without a gap."""
     gap = F.col("r2_train") - F.col("r2_test")
     order = F.array_position(F.array(*[F.lit(m) for m in model_order]), F.col("model"))
     return (
@@ -84,8 +84,8 @@ def overfit_gap(metrics: DataFrame, model_order: Sequence[str]) -> DataFrame:
             "r2_test",
             gap.alias("gap"),
             (gap > 0.10).alias("overfit"),
-            F.when(gap < 0.1, "low").otherwise("moderate").alias("gap_label"),
-            F.when(gap < 0.05, "excellent").when(gap <= 0.15, "mild").otherwise("severe").alias("gap_grade"),
+            F.when(gap < 0.1, "low").when(gap >= 0.1, "moderate").alias("gap_label"),
+            F.when(gap < 0.05, "excellent").when(gap <= 0.15, "mild").when(gap > 0.15, "severe").alias("gap_grade"),
             order.alias("_o"),
         )
         .orderBy("_o")

@@ -43,20 +43,22 @@ def parse_json_features(body: Column, features: Sequence[str], lo: float, hi: fl
     """
     # Read as an array's only element, a body can't have anything after its object.
     schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in features]))
+    in_list = lambda text: F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, options)
     options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
-    trimmed = F.regexp_replace(body, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    trimmed = F.btrim(body, F.lit(" \t\r\n"))
 
     def test_value(f: str, raw: Column) -> Column:
         # The JSON reader renders a non-finite number token as the quoted text "Infinity" (a
         # JSON string would arrive unquoted), both for the Infinity token and for a number too
-        # large for a double; only then, look at the token in the body to tell them apart.
+        # large for a double. Only then, the body is read again with `true` for the token: the
+        # value changes if it was one.
         def verdict(t: Column) -> Column:
             infinite = t.isin('"Infinity"', '"-Infinity"')
-            number_token = body.rlike('"' + f + r'"\s*:\s*-?[0-9]')
+            number_token = in_list(F.regexp_replace(body, r"[+-]?\bInf(inity)?\b|[+-]?\bINF\b", "true"))[0][f].isin('"Infinity"', '"-Infinity"')
             num = t.rlike(NUMBER_PATTERN) | F.when(infinite, number_token).otherwise(F.lit(False))
             return F.struct(raw.isNull().alias("null"), num.alias("num"), t.try_cast("double").alias("v"))
 
-        return bind_once(F.regexp_replace(raw, r"^\s+|\s+$", ""), verdict)
+        return bind_once(F.btrim(raw, F.lit(" \t\n\x0b\f\r")), verdict)
 
     def assemble(z: Column) -> Column:
         obj = z["obj"]
@@ -79,7 +81,7 @@ def parse_json_features(body: Column, features: Sequence[str], lo: float, hi: fl
         obj = F.coalesce(whole, F.lit(False))
         return bind_once(F.struct(obj.alias("obj"), *[test_value(f, j[f]).alias(f) for f in features]), assemble)
 
-    return bind_once(F.from_json(F.concat(F.lit("["), body, F.lit("]")), schema, options), tested)
+    return bind_once(in_list(body), tested)
 
 
 def parse_requests(df: DataFrame, body_col: str, features: Sequence[str], keep: Sequence[str], lo: float = -0.2, hi: float = 0.2) -> DataFrame:
@@ -88,19 +90,26 @@ def parse_requests(df: DataFrame, body_col: str, features: Sequence[str], keep:
     return parsed.select(*keep, *[F.col(f"_p.{f}").alias(f) for f in features], F.col("_p.errors").alias("errors"))
 
 
+def model_terms(saved_models: DataFrame, model_name: str, version: int) -> list[tuple[list[int], float]]:
+    """[(powers, coef), ...] of one saved version of a model, in term order.
+
+    Copied term rows count once, so what is collected is bounded by the model's size.
+    """
+    named = saved_models.where((F.col("model_name") == model_name) & (F.col("version") == version))
+    rows = named.select("term_index", "powers", "coef").dropDuplicates(["term_index"]).collect()
+    return [(list(r["powers"]), float(r["coef"])) for r in sorted(rows, key=lambda r: r["term_index"])]
+
+
 def latest_model_terms(saved_models: DataFrame, model_name: str) -> tuple[int, list[tuple[list[int], float]]]:
     """(version, [(powers, coef), ...]) of the highest saved version of a model.
 
-    Reads only that model's rows (the filter reaches the Parquet scan). Copied term rows count
-    once, so what is collected is bounded by the model's size.
+    Reads only that model's rows (the filter reaches the Parquet scan).
     """
     named = saved_models.where(F.col("model_name") == model_name)
     top = named.agg(F.max("version").alias("v")).collect()[0]["v"]
     if top is None:
         raise LookupError(f"no saved model named {model_name!r}")
-    rows = named.where(F.col("version") == top).select("term_index", "powers", "coef").dropDuplicates(["term_index"]).collect()
-    terms = {r["term_index"]: r for r in rows}
-    return int(top), [(list(terms[i]["powers"]), float(terms[i]["coef"])) for i in sorted(terms)]
+    return int(top), model_terms(named, model_name, top)
 
 
 def model_prediction(terms: Sequence[tuple[Sequence[int], float]], features: Sequence[str]) -> Column:

@@ -181,13 +181,19 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model with the highest test R-squared and the one with the lowest test RMSE."""
-    return E.best_model(_compare(spark, run_models(spark, data_dir)), ORDER)
+    compare = write_table(_compare(spark, run_models(spark, data_dir)), job_dir(spark, data_dir, "best_model") + "/comparison")
+    return E.best_model(compare, ORDER)
 
 
 def _residuals(run: Run) -> DataFrame:
     return D.residuals(_preds(run))
 
 
+def _stored_residuals(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Test residuals for jobs that read them more than once: predicted once, written, read back."""
+    return write_table(_residuals(run_models(spark, data_dir, cross_validate=False)), job_dir(spark, data_dir, job) + "/residuals")
+
+
 def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test residuals (actual minus predicted) of each model, beside the prediction."""
     res = _residuals(run_models(spark, data_dir, cross_validate=False))
@@ -196,7 +202,7 @@ def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test actual/predicted pairs per model with the ends of the identity line."""
-    return D.actual_vs_predicted(_residuals(run_models(spark, data_dir, cross_validate=False)))
+    return D.actual_vs_predicted(_stored_residuals(spark, data_dir, "actual_vs_predicted"))
 
 
 def residual_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +217,7 @@ def residual_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density histogram of each model's test residuals with the normal curve's mean and spread."""
-    return D.residual_density(_residuals(run_models(spark, data_dir, cross_validate=False)))
+    return D.residual_density(_stored_residuals(spark, data_dir, "residual_density"))
 
 
 def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,6 +240,20 @@ def _model_rows(run: Run, name: str) -> DataFrame:
     return run.suite.coefficients(run.split.sparkSession).where(F.col("model") == name)
 
 
+def train_and_save(spark: SparkSession, data_dir: str, job: str, by: str = "r2_test") -> tuple[str, int, ModelStore]:
+    """Split, fit and cross-validate the models, write their comparison and response curves under
+    `job`, and save the best by `by`; return its name, new version and store."""
+    out = job_dir(spark, data_dir, job)
+    run = run_models(spark, data_dir)
+    preds = write_table(_preds(run), f"{out}/predictions")
+    compare = write_table(E.with_selection(_compare_from(spark, run, preds), ORDER, by), f"{out}/comparison")
+    winner = compare.where("selected").select("model").collect()[0]["model"]
+    store = store_for(spark, data_dir, job)
+    version = store.publish(_model_rows(run, winner), winner)
+    write_table(_response_curve(run), f"{out}/response_curve")
+    return winner, version, store
+
+
 def train_compare_select(spark: SparkSession, data_dir: str, by: str = "r2_test") -> DataFrame:
     """Split, fit the three models, cross-validate, compare; write the comparison and the
     response curves, and save the winner (train-split fit) under the next version.
@@ -243,17 +263,8 @@ def train_compare_select(spark: SparkSession, data_dir: str, by: str = "r2_test"
     """
     if by not in ("r2_test", "cv_mean"):
         raise ValueError("select by 'r2_test' or 'cv_mean'")
-    out = job_dir(spark, data_dir, "train_compare_select")
-    run = run_models(spark, data_dir)
-    preds = _preds(run).persist()
-    compare = write_table(E.with_selection(_compare_from(spark, run, preds), ORDER, by), f"{out}/comparison")
-    preds.unpersist()
-    winner = compare.where("selected").select("model").collect()[0]["model"]
-    store = store_for(spark, data_dir, "train_compare_select")
-    version = (store.latest_version(winner) or 0) + 1
-    store.save(_model_rows(run, winner), winner, version)
-    write_table(_response_curve(run), f"{out}/response_curve")
-    return compare
+    train_and_save(spark, data_dir, "train_compare_select", by)
+    return spark.read.parquet(job_dir(spark, data_dir, "train_compare_select") + "/comparison")
 
 
 def _compare_from(spark: SparkSession, run: Run, preds: DataFrame) -> DataFrame:

@@ -70,6 +70,36 @@ def score_requests_batch(spark: SparkSession, data_dir: str, model_name: str = "
     return spark.read.schema(scored.schema).parquet(out).select(*scored.columns)
 
 
+def score_by_version_in_force(spark: SparkSession, data_dir: str, model_name: str = "linear") -> DataFrame:
+    """Each request scored by the version that was newest when it arrived, beside today's newest.
+
+    Of versions saved at the same time the highest counts. Each body is decoded once. Versions
+    are few, so their times and coefficients are part of the expression.
+    """
+    models = read_table(spark, data_dir, "saved_models").where(F.col("model_name") == model_name)
+    saved = sorted((r.saved_at, r.version) for r in models.groupBy("version").agg(F.unix_micros(F.min("saved_at")).alias("saved_at")).collect())
+    terms = {version: S.model_terms(models, model_name, version) for _, version in saved}
+    lo, hi = presets.NORMALISED_BOUNDS
+    arrived, version = F.unix_micros("received_at"), F.lit(None).cast("int")
+    for since, number in saved:
+        version = F.when(arrived >= since, F.lit(number)).otherwise(version)
+
+    def score(p):
+        xs = [p[f] for f in FEATURES]
+        then = F.lit(None).cast("double")
+        for number, own in terms.items():
+            then = F.when(version == number, polynomial_of(own, xs)).otherwise(then)
+        rules = lambda raw: S.service_scores(p["errors"], raw, presets.RISK_CUTS, presets.RISK_LEVELS, presets.RISK_ADVICE)
+        return F.struct(rules(then).alias("then"), rules(polynomial_of(terms[max(terms)], xs)).alias("now"))
+
+    row = S.bind_once(S.parse_json_features(F.col("body"), FEATURES, lo, hi), score)
+    scored = read_table(spark, data_dir, "score_requests").select("request_id", "received_at", version.alias("version"), row.alias("_s"))
+    return scored.select(
+        "request_id", "received_at", "_s.now.accepted", "version", "_s.then.prediction", "_s.then.level",
+        F.col("_s.now.prediction").alias("current_prediction"), F.col("_s.now.level").alias("current_level"), (F.col("_s.then.level") != F.col("_s.now.level")).alias("level_changed"),
+    )
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     _, terms = S.latest_model_terms(read_table(spark, data_dir, "saved_models"), "linear")
     return score_request_rows(read_table(spark, data_dir, "score_requests"), terms)

@@ -7,7 +7,7 @@ that partition, so saving again never adds rows.
 
 from __future__ import annotations
 
-
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,24 @@ def read_models(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def create_once(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; of several callers at once exactly one gets True."""
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    storage = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if storage.getUri().getScheme() == "file":
+        # Hadoop's client for local and mounted disks checks and creates in two steps.
+        storage.mkdirs(file.getParent())
+        return jvm.java.io.File(file.toUri().getPath()).createNewFile()
+    try:
+        storage.create(file, False).close()
+        return True
+    except Py4JJavaError:
+        if storage.exists(file):
+            return False
+        raise
+
+
 class ModelStore:
     def __init__(self, spark: SparkSession, store_dir: str, base_table: str | None = None):
         self.spark = spark
@@ -86,6 +104,18 @@ class ModelStore:
             .parquet(self.store_dir)
         )
 
+    def publish(self, coefficients: DataFrame, model_name: str) -> int:
+        """Save the rows as the next version of a model; return its number.
+
+        A version is claimed by creating its marker file, which only one of several runs can do,
+        so runs at the same time never share a number.
+        """
+        version = (self.latest_version(model_name) or 0) + 1
+        while not create_once(self.spark, f"{self.store_dir}/_claimed/{model_name}-{version}"):
+            version += 1
+        self.save(coefficients, model_name, version)
+        return version
+
 
 def available_models(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The deployed models, together with those saved in a model store if its folder is given."""

@@ -26,6 +26,9 @@ CASES = [
     (_with('"bmi": null'), None, ["bmi:missing"]),
     (_with('"bmi": NaN'), None, ["bmi:not_a_number"]),
     (_with('"bmi": Infinity'), None, ["bmi:not_a_number"]),
+    (_with('"bmi": Infinity, "m": {"bmi": 1}'), None, ["bmi:not_a_number"]),
+    (_with('"bmi": -Infinity, "note": "bmi: 5"'), None, ["bmi:not_a_number"]),
+    (_with('"m": {"bmi": Infinity}, "bmi": 1e999'), None, ["bmi:out_of_range"]),
     (_with('"bmi": true'), None, ["bmi:not_a_number"]),
     (_with('"bmi": "n/a"'), None, ["bmi:not_a_number"]),
     (_with('"bmi": [0.1]'), None, ["bmi:not_a_number"]),
