@@ -11,71 +11,88 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Runs of letters and digits, in which all characters outside ASCII count as letters.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Words of a shingle, and words of a document handled together.
-SHINGLE, SEGMENT = 3, 512
+#: What replaces ASCII characters: capitals become small letters, all but letters and digits blanks.
+PLAIN = {chr(c): chr(c).lower() if chr(c).isupper() else " " for c in range(128) if chr(c).isupper() or not chr(c).isalnum()}
+#: Words of a shingle.
+SHINGLE = 3
 #: Windows that are sent to all executors at once; larger benchmarks are searched in blocks.
 BROADCAST = 1 << 20
+#: Most 64-bit words of the bit map that shingles are checked against before any join.
+MARKS = 1 << 16
 
 
 def words_of(text: str) -> Column:
-    """The words of a text column in lower case (A to Z only); none for null."""
-    return F.regexp_extract_all(F.translate(F.coalesce(F.col(text), F.lit("")), UPPER, LOWER), F.lit(WORD), F.lit(0))
+    """The words of a text column: runs of letters, digits and characters outside ASCII, A to Z in lower case."""
+    plain = F.translate(F.coalesce(F.col(text), F.lit("")), "".join(PLAIN), "".join(PLAIN.values()))
+    return F.array_remove(F.split(plain, " "), "")
 
 
-def shingles(words: Column, sizes: list[int], ends: Column) -> Column:
-    """(at, gram) of the runs of each of some sizes that begin before `ends`."""
+def gram(words: Column, size: int, at: Column) -> Column:
+    """Hash of the `size` words that begin at a place."""
+    return F.xxhash64(F.lit(size), *(F.get(words, at + k) for k in range(size)))
 
-    def runs(size: int) -> Column:
-        last = F.least(ends, F.size(words) - size + 1)
-        gram = lambda i: F.xxhash64(F.lit(size), *(F.get(words, i + k) for k in range(size)))
-        some = F.transform(F.sequence(F.lit(0), last - 1), lambda i: F.struct(i.alias("at"), gram(i).alias("gram")))
-        return F.when(last > 0, some).otherwise(F.array().cast("array<struct<at:int,gram:bigint>>"))
 
-    return F.concat(*map(runs, sizes))
+def places(words: Column, size: int) -> Column:
+    """Where the runs of `size` words begin; empty if there are fewer words."""
+    return F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size)).otherwise(F.array().cast("array<int>"))
+
+
+def bit_map(grams: DataFrame, count: int) -> Column:
+    """A bit for each hash in `gram`, as an array of a power of two of 64-bit words.
+
+    It has a bounded size: with very many hashes it lets more pass, but never drops one.
+    """
+    size = min(MARKS, 1 << max(4, count // 4).bit_length())
+    word, bit = F.shiftrightunsigned("gram", 6).bitwiseAND(size - 1), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("gram").bitwiseAND(63).cast("int"))
+    marks = dict(grams.groupBy(word).agg(F.bit_or(bit)).collect())
+    return F.split(F.lit(",".join(str(marks.get(k, 0)) for k in range(size))), ",").cast("array<bigint>")
+
+
+def marked(marks: Column, size: Column, hashed: Column) -> Column:
+    """Whether a hash's bit is set."""
+    word = F.get(marks, F.shiftrightunsigned(hashed, 6).bitwiseAND(size - 1).cast("int"))
+    return F.call_function("shiftrightunsigned", word, hashed.bitwiseAND(63).cast("int")).bitwiseAND(1) == 1
 
 
 def windows_of(benchmark: DataFrame, item: str, text: str, window: int) -> DataFrame:
     """(item, words) for every window of every item; an item with fewer words is one window."""
     items = benchmark.where(F.col(item).isNotNull()).select(F.col(item).cast("string").alias("item"), words_of(text).alias("all")).where(F.size("all") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("all") - window + 1, F.lit(1)))
-    return items.select("item", F.explode(F.transform(starts, lambda i: F.slice("all", i, window))).alias("words")).distinct()
+    return items.select("item", F.explode_outer(F.transform(starts, lambda i: F.slice("all", i, window))).alias("words")).distinct()
 
 
-def in_segments(docs: DataFrame, key: str, text: str, sizes: list[int], window: int) -> DataFrame:
-    """(row, n, begin, words, at, gram): every shingle of every document beside the words around it.
+def met_places(docs: DataFrame, key: str, text: str, wanted: DataFrame, sizes: list[int], window: int) -> DataFrame:
+    """(row, n, at, gram, begin, near): places whose shingle may be among `wanted`, with the words around.
 
-    Long texts are cut into segments that share `window` words with their neighbours on either
-    side. Each document also has one row with null `gram`. `row` tells documents apart by key
-    and text.
+    Each document also has one row with null `gram`. `row` tells documents apart by key and
+    text. Only a bit map of the wanted shingles is looked at, so some places match none.
     """
+    count = wanted.count()
+    marks = bit_map(wanted, count)
+    size = F.size(marks)
     name = F.struct(F.col(key).alias("key"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text"))
-    whole = docs.select(name.alias("row"), words_of(text).alias("all"))
-    cuts = F.sequence(F.lit(0), F.greatest(F.size("all") - 1, F.lit(0)), F.lit(SEGMENT))
-    begin = lambda at: F.greatest(at - window, F.lit(0))
-    part = lambda at: F.struct(at.alias("from"), begin(at).alias("begin"), F.slice("all", begin(at) + 1, at + SEGMENT + window - begin(at)).alias("words"))
-    cut = whole.select("row", F.size("all").alias("n"), F.explode(F.transform(cuts, part)).alias("part")).select("row", "n", "part.*")
-    ahead = F.col("from") - F.col("begin")
-    own = F.filter(shingles(F.col("words"), sizes, ahead + SEGMENT), lambda x: x["at"] >= ahead)
-    none = F.when(F.col("from") == 0, F.array(F.struct(F.lit(-1).alias("at"), F.lit(None).cast("long").alias("gram")))).otherwise(F.array().cast("array<struct<at:int,gram:bigint>>"))
-    return cut.select("row", "n", "begin", "words", F.concat(none, own).alias("grams")).select("row", "n", "begin", "words", F.inline("grams"))
-
-
-def rarest_shingles(docs: DataFrame, windows: DataFrame, key: str, text: str, sizes: list[int], window: int) -> DataFrame:
-    """Each window (window, words) with its rarest shingle in the documents: (…, gram, offset)."""
-    one = lambda size: shingles(F.col("words"), [size], F.lit(window))
-    grams = F.when(F.size("words") >= SHINGLE, one(SHINGLE)) if SHINGLE in sizes else F.when(F.lit(False), one(1))
+    whole = docs.select(name.alias("row"), words_of(text).alias("words"))
+    words = F.col("words")
+
+    def found(length: int) -> Column:
+        begin = lambda at: F.greatest(at - window, F.lit(0))
+        some = F.filter(places(words, length), lambda at: marked(marks, size, gram(words, length, at)))
+        return F.transform(some, lambda at: F.struct(at.alias("at"), gram(words, length, at).alias("gram"), begin(at).alias("begin"), F.slice(words, begin(at) + 1, 2 * window).alias("near")))
+
+    none = F.array(F.struct(F.lit(-1).alias("at"), F.lit(None).cast("long").alias("gram"), F.lit(0).alias("begin"), F.lit(None).cast("array<string>").alias("near")))
+    # Every list has a row, so the outer form changes nothing but that the optimizer does not
+    # test the lists for emptiness first, which would cut each text anew for every place.
+    return whole.select("row", F.size(words).alias("n"), F.concat(none, *map(found, sizes)).alias("places")).select("row", "n", F.inline_outer("places"))
+
+
+def window_shingles(windows: DataFrame, sizes: list[int]) -> DataFrame:
+    """(window, offset, gram) for every shingle of every window."""
+    words = F.col("words")
+    own = F.array().cast("array<struct<offset:int,gram:bigint>>")
     for size in sizes:
-        grams = grams.when(F.size("words") == size, one(size))
-    own = windows.select("window", F.inline(grams))
-    wanted, counts = own.select("gram").distinct(), None
-    for block in blocks(wanted, "gram", wanted.count()):
-        seen = in_segments(docs, key, text, sizes, window).select("gram").join(F.broadcast(block), "gram").groupBy("gram").count()
-        counts = seen if counts is None else counts.union(seen)
-    rare = own.join(counts, "gram", "left").groupBy("window").agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("seen"), "gram", F.col("at").alias("offset"))).alias("rarest"))
-    return windows.join(rare, "window").select("window", "words", "rarest.gram", "rarest.offset", "rarest.seen")
+        some = F.transform(places(words, size), lambda at: F.struct(at.alias("offset"), gram(words, size, at).alias("gram")))
+        own = F.when(F.least(F.size(words), F.lit(SHINGLE)) == size, some).otherwise(own)
+    return windows.select("window", F.inline_outer(own))
 
 
 def blocks(table: DataFrame, by: str, rows: int) -> list[DataFrame]:
@@ -101,19 +118,19 @@ def contained(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     owners = windows_of(benchmark, item, item_text, window)
     windows = owners.select("words").distinct().withColumn("window", F.monotonically_increasing_id()).checkpoint()
     sizes = [r[0] for r in windows.select(F.least(F.size("words"), F.lit(SHINGLE)).alias("size")).distinct().orderBy("size").collect()] or [SHINGLE]
-    rare = rarest_shingles(docs, windows, key, text, sizes, window).where("seen > 0").checkpoint()
-
-    found = None
-    for number, block in enumerate(blocks(rare, "window", rare.count())):
-        wanted = block.select("gram", "offset", "window", F.col("words").alias("sought"))
-        met = in_segments(docs, key, text, sizes, window).join(F.broadcast(wanted), "gram", "left")
-        first, size = F.col("at") - F.col("offset"), F.size("sought")
-        start = F.col("begin") + first
-        within = (first >= 0) & (start + size <= F.col("n"))
-        same = F.when(within, F.slice("words", F.greatest(first, F.lit(0)) + 1, F.greatest(size, F.lit(0))) == F.col("sought")).otherwise(False)
-        kept = met.where((F.col("at") < 0) | same) if number == 0 else met.where(same)
-        rows = kept.select("row", "n", "window", start.alias("start"), (start + size).alias("stop"))
-        found = rows if found is None else found.union(rows)
+    grams = window_shingles(windows, sizes).checkpoint()
+    near = met_places(docs, key, text, grams.select("gram").distinct(), sizes, window).checkpoint()
+    seen = near.where(F.col("gram").isNotNull()).groupBy("gram").count()
+    rare = grams.join(seen, "gram").groupBy("window").agg(F.min(F.struct("count", "gram", "offset")).alias("rarest"), F.count("*").alias("met"), F.max("offset").alias("last"))
+    # A window with a shingle that no document has occurs nowhere.
+    rare = windows.join(rare.where("met = last + 1"), "window").select("window", F.col("words").alias("sought"), "rarest.gram", "rarest.offset").checkpoint()
+
+    found = near.where("at < 0").select("row", "n", *(F.lit(None).cast(kind).alias(c) for c, kind in (("window", "long"), ("start", "int"), ("stop", "int"))))
+    for block in blocks(rare, "window", rare.count()):
+        start, size = F.col("at") - F.col("offset"), F.size("sought")
+        met = near.join(F.broadcast(block), "gram").where((start >= 0) & (start + size <= F.col("n")))
+        same = met.where(F.slice("near", start - F.col("begin") + 1, size) == F.col("sought"))
+        found = found.union(same.select("row", "n", "window", start.alias("start"), (start + size).alias("stop")))
     found = found.checkpoint()
 
     span = F.when(F.col("window").isNotNull(), F.struct("start", "stop"))

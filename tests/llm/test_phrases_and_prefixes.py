@@ -117,9 +117,9 @@ def expected_overlap(text, items, window):
     return len(words), len(hit), sorted(named)
 
 
-@pytest.mark.parametrize("segment, blocks", [(512, 1 << 20), (7, 5)])
-def test_benchmark_passages_equal_brute_force(spark, monkeypatch, segment, blocks):
-    monkeypatch.setattr(benchmark_overlap, "SEGMENT", segment)
+@pytest.mark.parametrize("marks, blocks", [(1 << 20, 1 << 20), (16, 5)])
+def test_benchmark_passages_equal_brute_force(spark, monkeypatch, marks, blocks):
+    monkeypatch.setattr(benchmark_overlap, "MARKS", marks)
     monkeypatch.setattr(benchmark_overlap, "BROADCAST", blocks)
     draw = random.Random(3)
     some = lambda n: " ".join(draw.choice(["A1", "b", "ñ", "c-d", "E", "f.", "7"]) for _ in range(n))
