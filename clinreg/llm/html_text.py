@@ -36,11 +36,22 @@ AROUND = frozenset(
     "footer form header masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted related replies "
     "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside those in a name without changing what it means: `site-footer`, `ad-slot`.
+BESIDE = frozenset("area bar block bottom box container inner left list main page post posts right section site slot top wrapper".split())
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Parts into which each host's pages are dealt, as one host may have most pages.
 SALTS = 64
 
 
+def is_around(name: str) -> bool:
+    """Whether a class, id or role names what surrounds an article.
+
+    All its words must say so: `sidebar` and `site-footer` do, `no-sidebar` and `ad-free` don't.
+    """
+    words = {w.lower() for w in WORDS.findall(name)}
+    return bool(words & AROUND) and words <= AROUND | BESIDE
+
+
 class Page:
     """Blocks of text of a page with the containers that hold them, and each container's path."""
 
@@ -83,8 +94,8 @@ class Page:
                 continue
             marks = m[3] or m[6] or ""
             names = [(a.lower(), b or c or d) for a, b, c, d in NAMES.findall(marks)] if "=" in marks else []
-            apart = {w.lower() for _, value in names for w in WORDS.findall(value)} & AROUND if tag not in ("html", "body", "main", "article") else ()
-            skip = skip or tag in SKIPPED or bool(apart) or (bool(marks) and bool(HIDDEN.search(marks)))
+            apart = tag not in ("html", "body", "main", "article") and any(is_around(c) for _, value in names for c in value.split())
+            skip = skip or tag in SKIPPED or apart or (bool(marks) and bool(HIDDEN.search(marks)))
             if tag in RAW:
                 close = re.compile(f"</{tag}", re.I).search(html, at)
                 at = close.start() if close else end

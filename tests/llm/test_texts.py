@@ -42,6 +42,21 @@ def test_main_text_without_what_surrounds_it(spark):
     assert found == {1: main, 2: main, 3: main, 4: "", 5: "a < b, no markup & all"}
 
 
+@pytest.mark.parametrize("name", ["content no-sidebar", "post ad-free", "entry has-banner", "article-form", "social-science", "wide-header"])
+def test_class_names_that_contain_a_listed_word_keep_their_article(name):
+    text = "An article that is long enough to be the text of its page. " * 3
+    found = html_text.Page(page(f"<div class='{name}'><p>{text}</p></div><div class='sidebar'>{'menu ' * 99}</div><div id='post-comments'>{'Nice! ' * 99}</div><div>Tiny rest.</div>"))
+    assert found.text(None) == text.strip()
+
+
+def test_the_vote_of_a_host_corrects_a_page(spark):
+    body = lambda n, more: page(f"<div class='story'>{'Words of the story. ' * n}</div><div class='offer'>{'Buy one now. ' * more}</div>")
+    rows = [(k, f"https://a.example/{k}", body(9, 1)) for k in range(5)] + [(9, "https://a.example/9", body(2, 60)), (10, "https://b.example/1", body(2, 60))]
+    found = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[9] == "Words of the story. Words of the story." and found[10].startswith("Buy")
+    assert html_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_statistics_equal_plain_python(spark):
     docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(TEXTS)], "doc_id long, text string, lang string, source string")
     for r in rules.statistics(docs).collect():
