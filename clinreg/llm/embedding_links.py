@@ -70,9 +70,8 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", embedding: str = "e
     """One row per vector: key, n_links, component_id and kept.
 
     Two vectors with the same label are linked if their cosine in double precision is `least`
-    or more. Vectors that are null, empty, zero or of another length than most of their tile's,
-    or that hold null or non-finite numbers, have no links, and neither have those without a
-    label. `component_id` is the smallest key reachable by links; a vector is kept if that is
+    or more; vectors of different lengths never are. Vectors that are null, empty or zero, or
+    that hold null or non-finite numbers, have no links, and neither have those without a label. `component_id` is the smallest key reachable by links; a vector is kept if that is
     its own. Keys are unique whole numbers.
 
     Each tile meets each other tile of its label once, in a task of bounded size. Only counts
@@ -85,6 +84,7 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", embedding: str = "e
     usual = sound.groupBy(F.size("x").alias("width")).count().orderBy(F.desc("count"), "width").first()
     if usual is None:
         return vectors.select(key, F.lit(0).cast("long").alias("n_links"), F.col(key).cast("long").alias("component_id"), F.lit(True).alias("kept"))
+    # Rarer lengths are compared along their own axes, which costs time but no links.
     axes = principal_axes(sound.where(F.size("x") == usual.width), "x")
 
     def tile_pairs(group: pd.DataFrame) -> pd.DataFrame:
@@ -95,7 +95,7 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", embedding: str = "e
         if not len(a) or not len(b):
             return pd.DataFrame({"id": [], "n": [], "to": []}).astype("int64")
         ua, ub = unit(a["x"]), unit(b["x"])
-        i, j = linked(ua @ axes, ub @ axes, least)
+        i, j = linked(ua @ axes, ub @ axes, least) if ua.shape[1] == len(axes) else linked(ua, ub, least)
         sure = np.einsum("ij,ij->i", ua[i], ub[j]) >= least
         i, j = i[sure], j[sure]
         if same:
@@ -106,12 +106,12 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", embedding: str = "e
         tree = forest(left.tolist(), right.tolist())
         return pd.DataFrame({"id": np.concatenate([found, left[tree]]), "n": np.concatenate([counts, np.zeros(len(tree), int)]), "to": np.concatenate([found, right[tree]])})
 
-    ready = sound.where(F.size("x") == usual.width)
-    tiles = ready.groupBy("label").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
-    placed = ready.join(tiles, "label").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
+    ready = sound.withColumn("width", F.size("x"))
+    tiles = ready.groupBy("label", "width").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
+    placed = ready.join(tiles, ["label", "width"]).withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
     meeting = placed.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("other"))
-    meeting = meeting.select("label", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "id", "x")
-    found = meeting.groupBy("label", "low", "high").applyInPandas(tile_pairs, "id long, n long, to long").checkpoint()
+    meeting = meeting.select("label", "width", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "id", "x")
+    found = meeting.groupBy("label", "width", "low", "high").applyInPandas(tile_pairs, "id long, n long, to long").checkpoint()
     counts = found.where("n > 0").groupBy("id").agg(F.sum("n").alias("_n"))
     parts = smallest_reachable(found.where("n = 0").select(F.col("id").alias("a"), F.col("to").alias("b")))
     result = vectors.select(key).join(counts, F.col(key) == F.col("id"), "left").join(parts, F.col(key) == F.col("node"), "left")

@@ -65,12 +65,13 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(6, 12))
     rows = [(i, (centres[i % 6] + rng.normal(scale=0.25, size=12)).tolist(), i % 2) for i in range(90)]
+    rows += [(98, [1.0, 2.0, 3.0], 0), (99, [2.0, 4.0, 6.0], 0), (100, [3.0, 2.0, 1.0], 0)]
     odd = [(90, None, 1), (91, [0.0] * 12, 1), (92, [float("nan")] * 12, 1), (93, rows[0][1], None), (94, [None] * 12, 0), (95, [1e300] * 12, 0), (96, [1e-300] * 12, 0), (97, rows[0][1], 0)]
     found = {r.vec_id: r for r in embedding_links.near_duplicates(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")).collect()}
     sound = [(i, np.array(x) / np.abs(x).max(), y) for i, x, y in rows + odd[5:]]
-    cosine = lambda a, b: a @ b / np.sqrt((a @ a) * (b @ b))
+    cosine = lambda a, b: -1 if len(a) != len(b) else a @ b / np.sqrt((a @ a) * (b @ b))
     links = [(i, j) for i, a, y in sound for j, b, z in sound if i < j and y == z and cosine(a, b) >= 0.93]
-    least = parts(range(98), links)
+    least = parts(range(101), links)
     assert len(links) > 50 and {i: r.component_id for i, r in found.items()} == least
-    assert {i: r.n_links for i, r in found.items()} == {i: sum(i in ab for ab in links) for i in range(98)}
+    assert {i: r.n_links for i, r in found.items()} == {i: sum(i in ab for ab in links) for i in range(101)}
     assert all(r.kept == (least[i] == i) for i, r in found.items())
