@@ -44,7 +44,7 @@ class Trie:
         for column in coded.T:
             edges, edge_of = np.unique(state * len(self.symbols) + column, return_inverse=True)
             state = self._place(edges // len(self.symbols), edges % len(self.symbols))[edge_of]
-        self.phrase = np.full(room, -1, np.int64)
+        self.phrase = np.full(len(self.check), -1, np.int64)
         self.phrase[state] = np.arange(len(phrases))
 
     def _place(self, parents: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -70,8 +70,8 @@ class Trie:
             first = free[fits[0]]
             slots[family] = first + steps
             self.check[slots[family]] = parents[begins[k]]
-            while self.check[low] >= 0:
-                low += 1
+            # Where families hardly fit any more, only single edges are put in later.
+            low = max(low, at - 64)
         single = begins[sizes == 1]
         slots[single] = (np.flatnonzero(self.check[1:-1] < 0) + 1)[: len(single)]
         self.check[slots[single]] = parents[single]
