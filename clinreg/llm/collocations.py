@@ -30,20 +30,22 @@ HELD = 1 << 22
 class Trie:
     """A double-array trie: symbol c leads from state s to slot base[s] + c if that slot's check is s.
 
-    State 0 is the root, and a phrase's last state accepts it.
+    State 0 is the root, and a phrase's last state accepts it. A word is two symbols, the digits
+    of its number, so that the followers of very frequent words lie close together.
     """
 
     def __init__(self, phrases: np.ndarray) -> None:
         """`phrases` holds one phrase per row and one word key per column."""
         self.phrases = phrases
         self.symbols, coded = np.unique(phrases, return_inverse=True)
-        coded = coded.reshape(phrases.shape)
-        room = 2 * phrases.size + 2 * len(self.symbols) + 16
+        self.digit = 1 + int(len(self.symbols) ** 0.5)
+        coded = np.stack(np.divmod(coded.reshape(phrases.shape), self.digit), axis=2).reshape(len(phrases), -1)
+        room = 3 * phrases.size + 2 * self.digit + 16
         self.base, self.check = np.zeros(room, np.int64), np.full(room, -1, np.int64)
         state = np.zeros(len(phrases), np.int64)
         for column in coded.T:
-            edges, edge_of = np.unique(state * len(self.symbols) + column, return_inverse=True)
-            state = self._place(edges // len(self.symbols), edges % len(self.symbols))[edge_of]
+            edges, edge_of = np.unique(state * self.digit + column, return_inverse=True)
+            state = self._place(edges // self.digit, edges % self.digit)[edge_of]
         self.phrase = np.full(len(self.check), -1, np.int64)
         self.phrase[state] = np.arange(len(phrases))
 
@@ -73,6 +75,8 @@ class Trie:
             # Where families hardly fit any more, only single edges are put in later.
             low = max(low, at - 64)
         single = begins[sizes == 1]
+        if (short := len(single) + 2 - int((self.check < 0).sum())) > 0:
+            self.check, self.base = np.r_[self.check, np.full(short, -1)], np.r_[self.base, np.zeros(short, np.int64)]
         slots[single] = (np.flatnonzero(self.check[1:-1] < 0) + 1)[: len(single)]
         self.check[slots[single]] = parents[single]
         self.base[parents[begins]] = slots[begins] - symbols[begins]
@@ -91,9 +95,11 @@ class Trie:
                 alive[:-k] &= joined[k - 1 : len(keys) - 1]
                 alive[-k:] = False
             n = len(keys) - k
-            slot = np.clip(self.base[state[:n]] + symbol[k:], 0, len(self.check) - 1)
-            alive[:n] &= known[k:] & (self.check[slot] == state[:n])
-            state[:n] = np.where(alive[:n], slot, 0)
+            alive[:n] &= known[k:]
+            for digit in np.divmod(symbol[k:], self.digit):
+                slot = np.clip(self.base[state[:n]] + digit, 0, len(self.check) - 1)
+                alive[:n] &= self.check[slot] == state[:n]
+                state[:n] = np.where(alive[:n], slot, 0)
         return np.where(alive, self.phrase[state], -1)
 
 
