@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,22 @@ def test_document_groups_equal_brute_force(spark, monkeypatch, words, percent, b
     assert {i: r.n_links for i, r in found.items()} == {i: sum(i in ab for ab in links) for i in sets}
 
 
+def test_only_sets_of_similar_size_meet():
+    rows = [(1, 10, 50), (1, 11, 54), (1, 12, 500), *((2, 100 + k, 200 + 100 * (k // 20)) for k in range(60))]
+    gram, digest, n = (pa.array(x) for x in zip(*rows))
+    found = [tuple(r.values()) for b in shingle_join.meetings(90)([pa.RecordBatch.from_arrays([gram, digest, n], ["gram", "digest", "n"])]) for r in b.to_pylist()]
+    assert (10, 11, 3) in found and len(found) == 1 + 3 * 190
+
+
+def test_common_words_come_last_in_the_order():
+    hashes = np.arange(1, 101, dtype=np.uint64) << np.uint64(48)
+    weights = np.zeros(shingle_join.SLOTS, np.int64)
+    weights[1:85] = 9
+    none = np.zeros(0, np.uint64)
+    grams, front = shingle_join.first_grams(hashes, 3, 90, none, none.astype(int), weights)
+    assert len(grams) == 98 and set(front) == set(shingle_join.runs(hashes, 3)[-len(front):]) and len(front) == 14
+
+
 def test_rows_with_the_same_id_are_linked_by_their_own_texts(spark):
     long = [f"w{i}" for i in range(80)]
     texts = [(1, " ".join(long)), (1, "something else entirely here"), (1, " ".join(long)), (5, " ".join(long[:-1] + ["end"])), (7, "something else entirely there")]
