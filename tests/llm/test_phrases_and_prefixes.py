@@ -1,6 +1,7 @@
 """Collocations, conversation prefixes and benchmark passages against brute force."""
 
 import hashlib
+import pickle
 import random
 import re
 import zlib
@@ -67,6 +68,12 @@ def test_trie_finds_exactly_its_phrases():
     assert trie.ends(text, joined).tolist() == wanted
 
 
+def test_a_trie_takes_little_more_than_its_phrases():
+    rng = np.random.default_rng(2)
+    phrases = np.unique((20_000 ** rng.random((60_000, 2))).astype(np.uint64), axis=0)
+    assert len(pickle.dumps(collocations.Trie(phrases))) < 3 * phrases.nbytes
+
+
 def expected_tree(rows):
     turns = defaultdict(list)
     for conv, turn, role, text in rows:
