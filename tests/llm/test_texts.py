@@ -136,6 +136,13 @@ def test_one_of_repeated_documents_stays(spark):
     assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, words), (3, "other"), (3, "text"), (None, words), (4, None)])
 
 
+def test_texts_of_unique_documents_are_not_moved(spark):
+    rows = [(i, f"only document {i} has these words {i * i}") for i in range(40)] + [(50, "one text"), (51, "one text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4, "doc_id").withColumn("at", F.spark_partition_id()).checkpoint()
+    kept = corpus_pipeline.without_copies(spark, docs, "").select("doc_id", "at", F.spark_partition_id().alias("now")).collect()
+    assert len(kept) == 41 and sum(r.at == r.now for r in kept) >= 35
+
+
 def test_bucket_bounds_waste_least():
     counts = {10: 5, 20: 1, 30: 7, 100: 2}
     waste = lambda bounds: sum(n * (min(b for b in bounds if b >= k) - k) for k, n in counts.items())
